@@ -19,7 +19,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
+def _norm(v, digits, duck_side=False):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -29,8 +29,11 @@ def _norm(v, digits):
             return "NaN"
         return round(v, digits)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x, digits, duck_side) for x in v)
     if isinstance(v, dict):
+        if duck_side:
+            # DuckDB returns a struct as a dict in field order.
+            return tuple(_norm(x, digits, duck_side) for x in v.values())
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return tuple(_norm(x, digits) for x in v)
@@ -44,7 +47,7 @@ def spark_rows(df, digits=6):
 
 
 def sql_rows(con, sql, digits=6):
-    return Counter(tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall())
+    return Counter(tuple(_norm(x, digits, True) for x in r) for r in con.execute(sql).fetchall())
 
 
 def assert_same(df, con, sql, digits=6, columns=None):
