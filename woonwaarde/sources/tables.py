@@ -43,3 +43,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder for one run's outputs."""
     base = shared_dir(spark)
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a result is read several times or must stay fixed between two
+    jobs; the copy survives the loss of executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
