@@ -131,3 +131,27 @@ def test_trials_are_seeded_and_in_range():
         assert 200 <= t["n_estimators"] <= 1000 and 3 <= t["max_depth"] <= 8
         assert 0.01 <= t["learning_rate"] <= 0.2 and 0.6 <= t["subsample"] <= 1.0
         assert 1 <= t["min_child_weight"] <= 7 and 1e-8 <= t["reg_alpha"] <= 1 and 1e-8 <= t["reg_lambda"] <= 10
+
+
+def test_shapley_efficiency_and_dummy_features(fitted):
+    from woonwaarde.operators import explain
+
+    prepared, _, _ = fitted
+    train = prepared.where(~F.col("is_test"))
+    small = model.fit_gbt(train, params=model.GbtParams(n_estimators=5, max_depth=3))
+    rows = prepared.where("is_test").orderBy("bag_id").limit(4)
+    bg = explain.background_rows(train, n=20)
+    shap = explain.shapley_values(small, rows, bg, model.FEATURES).toPandas()
+    assert len(shap) == 4 * len(model.FEATURES)
+    pred = model.predict(small, rows).select("bag_id", "prediction_log").toPandas().set_index("bag_id")
+    for bag_id, g in shap.groupby("bag_id"):
+        total = g["base_value"].iloc[0] + g["phi"].sum()
+        assert total == pytest.approx(g["prediction_log"].iloc[0], abs=1e-6)
+        assert g["prediction_log"].iloc[0] == pytest.approx(pred.loc[bag_id, "prediction_log"], abs=1e-9)
+    unused = [f for f, v in zip(model.FEATURES, small.stages[-1].featureImportances.toArray()) if v == 0]
+    assert (shap[shap["feature"].isin(unused)]["phi"].abs() < 1e-12).all()
+    summary = explain.attribution_summary(explain.shapley_values(small, rows, bg, model.FEATURES),
+                                          model.FEATURES).collect()
+    assert sorted(r["rank"] for r in summary) == list(range(1, 9))
+    best = min(summary, key=lambda r: r["rank"])
+    assert best["mean_abs_shap"] == max(r["mean_abs_shap"] for r in summary)

@@ -117,3 +117,21 @@ def model_responses(run: TrainedRun, tables, valued_at=None) -> DataFrame:
 
 def valuate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_responses(trained_run(spark, data_dir), _serving(spark, data_dir))
+
+
+def _shap(spark: SparkSession, data_dir: str) -> DataFrame:
+    from woonwaarde.operators import explain
+
+    run = trained_run(spark, data_dir)
+    background = explain.background_rows(run.prepared.where(~F.col("is_test")))
+    return explain.shapley_values(run.model, run.prepared.where(F.col("is_test")), background, model.FEATURES)
+
+
+def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _shap(spark, data_dir)
+
+
+def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from woonwaarde.operators import explain
+
+    return explain.attribution_summary(_shap(spark, data_dir), model.FEATURES)
