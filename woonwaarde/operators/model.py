@@ -148,7 +148,7 @@ def _pipeline(features: Sequence[str], params: GbtParams, seed: int) -> Pipeline
         maxIter=params.n_estimators, maxDepth=params.max_depth, stepSize=params.learning_rate,
         subsamplingRate=params.subsample, minInstancesPerNode=params.min_child_weight,
         featureSubsetStrategy="all" if share >= 1.0 else repr(float(share)),
-        seed=seed, maxBins=64, cacheNodeIds=True, checkpointInterval=10,
+        seed=seed, maxBins=64, cacheNodeIds=False, checkpointInterval=10,
     )
     return Pipeline(stages=[assembler, gbt])
 
