@@ -53,6 +53,28 @@ def move_file(spark: SparkSession, src_uri: str, dst: str) -> None:
         raise OSError(f"could not move {src_uri} to {dst}")
 
 
+def move_files(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Move many files (source URI as Spark reports it, target path) with one rename each.
+
+    Target folders are created once per distinct folder. Fails if any move
+    fails; existing targets are refused as in `move_file`.
+    """
+    if not moves:
+        return
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath, uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
+    fs = hpath(moves[0][1]).getFileSystem(conf)
+    for parent in sorted({dst.rsplit("/", 1)[0] for _, dst in moves}):
+        fs.mkdirs(hpath(parent))
+    for src, dst in moves:
+        target = hpath(dst)
+        if fs.exists(target):
+            raise FileExistsError(f"refusing to overwrite {dst}")
+        if not fs.rename(hpath(uri(src)), target):
+            raise OSError(f"could not move {src} to {dst}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created."""
     p, fs = _fs_path(spark, path)
