@@ -150,6 +150,11 @@ def test_shapley_efficiency_and_dummy_features(fitted):
         assert g["prediction_log"].iloc[0] == pytest.approx(pred.loc[bag_id, "prediction_log"], abs=1e-9)
     unused = [f for f, v in zip(model.FEATURES, small.stages[-1].featureImportances.toArray()) if v == 0]
     assert (shap[shap["feature"].isin(unused)]["phi"].abs() < 1e-12).all()
+    scored = explain.shapley_values_scored(small, rows, bg, model.FEATURES).toPandas()
+    both = shap.merge(scored, on=["bag_id", "feature"], suffixes=("", "_scored"))
+    assert len(both) == len(shap)
+    for col in ("phi", "base_value", "prediction_log"):
+        assert (both[col] - both[f"{col}_scored"]).abs().max() < 1e-9
     summary = explain.attribution_summary(explain.shapley_values(small, rows, bg, model.FEATURES),
                                           model.FEATURES).collect()
     assert sorted(r["rank"] for r in summary) == list(range(1, 9))

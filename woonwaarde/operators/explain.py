@@ -7,30 +7,49 @@ S's features from e and the rest from b. Each feature's attribution is
     phi_i = sum over S of c_i(S) * v(S),
     c_i(S) = w(|S| - 1) if i is in S, else -w(|S|),  w(s) = s! (n - s - 1)! / n!
 
-so after v(S) is known (one prediction per e, S and b, averaged per e and S)
-the attributions are a weighted sum per (e, feature). Coalitions are bit
-masks 0 .. 2^n - 1 exploded per row; the background is a fixed-size set
-(checked) carried in the plan as an array literal. The hybrid rows stream
-through the model in the executors and are reduced by partial aggregation.
-
-The cost is rows x 2^n x |B| model evaluations, so this is meant for a test
-set or a sample of rows, not the whole feature table.
+so after v(S) is known the attributions are a weighted sum per (e, feature).
+
+The boosted-tree model is a weighted sum of trees, and a tree is a sum over
+its leaves of the leaf value times "the row reaches the leaf". A leaf is
+reached when every feature lies in the leaf's interval (lo, hi] along its
+path. For a hybrid row this holds when every feature of S satisfies its
+interval on e and every other feature satisfies it on b. With m_e(L) the bit
+mask of features that e fails on leaf L and m_b(L) the same for b:
+
+    v(S) = sum over L of value(L) * [m_e(L) & S == 0] * G(L, S),
+    G(L, S) = share of background rows b with m_b(L) a subset of S,
+
+G is a per-leaf histogram of m_b(L) summed over subsets (one pass per bit),
+computed once from the background; it does not depend on the explained rows.
+Each explained row then costs leaves x 2^n operations, done in numpy inside
+the executors over Spark's partitions of the explained rows (no shuffle).
+The leaf table and G are bounded by the model size and checked; a model too
+large for them is explained by scoring every hybrid row through the model
+(`shapley_values_scored`), which is exact as well but costs
+rows x 2^n x |B| model evaluations.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from woonwaarde.operators import sampling
+from woonwaarde.sources.tables import new_run_dir
 
 BACKGROUND_ROWS = 100
 # The background is shipped inside the plan; it must stay this small.
 BACKGROUND_MAX = 1_000
+# Leaves x coalitions held per task for the leaf-wise evaluation (8 bytes each).
+LEAF_COALITIONS_MAX = 16_000_000
+# Tree nodes read back from a saved model.
+NODES_MAX = 2_000_000
 
 
 def shapley_weight(s: int, n: int) -> float:
@@ -42,13 +61,142 @@ def background_rows(train_rows: DataFrame, n: int = BACKGROUND_ROWS, seed: int =
     return sampling.sample_n(train_rows, n, seed, key=["bag_id"])
 
 
+SHAP_SCHEMA = "bag_id string, feature string, phi double, base_value double, prediction_log double"
+
+
+def _background(background: DataFrame, features: Sequence[str]) -> list:
+    rows = background.select(*[F.col(f).cast("double").alias(f) for f in features]).limit(BACKGROUND_MAX + 1).collect()
+    if not 0 < len(rows) <= BACKGROUND_MAX:
+        raise ValueError(f"background must hold 1..{BACKGROUND_MAX} rows, got {len(rows)}")
+    return rows
+
+
+def coalition_coefficients(n: int) -> np.ndarray:
+    """c_i(S) as a 2^n x n matrix, so that phi = v @ C for the vector v of all v(S)."""
+    masks = np.arange(2 ** n)
+    size = np.array([bin(m).count("1") for m in masks])
+    weights = np.array([shapley_weight(s, n) for s in range(n)] + [0.0])
+    coef = np.empty((2 ** n, n))
+    for j in range(n):
+        inside = (masks >> j) & 1 == 1
+        coef[:, j] = np.where(inside, weights[np.maximum(size - 1, 0)], -weights[size])
+    return coef
+
+
+def tree_leaves(spark: SparkSession, model: PipelineModel, n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every leaf of the boosted trees as (lo, hi, value): lo < x <= hi per feature, value = tree weight x leaf.
+
+    The nodes are read from the model's saved node table (written to a fresh
+    folder under the shared folder); the tree weights come from the model.
+    """
+    path = new_run_dir(spark, "tree-tables")
+    model.stages[-1].write().save(path)
+    nodes = spark.read.parquet(f"{path}/data").select(
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
+        "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold", "nodeData.split.numCategories",
+    ).limit(NODES_MAX + 1).collect()
+    if len(nodes) > NODES_MAX:
+        raise ValueError(f"the model has more than {NODES_MAX} tree nodes")
+    weights = dict(enumerate(model.stages[-1].treeWeights))
+    by_tree: dict[int, dict[int, object]] = {}
+    for r in nodes:
+        by_tree.setdefault(r["treeID"], {})[r["id"]] = r
+    lo_rows, hi_rows, values = [], [], []
+    for tree_id, tree in by_tree.items():
+        children = {c for r in tree.values() for c in (r["leftChild"], r["rightChild"]) if c >= 0}
+        (root,) = [i for i in tree if i not in children]
+        stack = [(root, np.full(n_features, -np.inf), np.full(n_features, np.inf))]
+        while stack:
+            node_id, lo, hi = stack.pop()
+            node = tree[node_id]
+            if node["leftChild"] < 0:
+                lo_rows.append(lo)
+                hi_rows.append(hi)
+                values.append(weights[tree_id] * node["prediction"])
+                continue
+            if node["numCategories"] != -1:
+                raise ValueError("categorical splits are not supported")
+            f, t = node["featureIndex"], node["leftCategoriesOrThreshold"][0]
+            left_hi, right_lo = hi.copy(), lo.copy()
+            left_hi[f] = min(hi[f], t)
+            right_lo[f] = max(lo[f], t)
+            stack.append((node["leftChild"], lo, left_hi))
+            stack.append((node["rightChild"], right_lo, hi))
+    return np.array(lo_rows), np.array(hi_rows), np.array(values)
+
+
+def miss_masks(x: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Per row of x (rows x n) and leaf: bit mask of features outside the leaf's interval."""
+    fails = ~((x[:, None, :] > lo[None]) & (x[:, None, :] <= hi[None]))
+    return (fails * (1 << np.arange(x.shape[1]))).sum(axis=2)
+
+
+def reach_shares(background: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """G(L, S): share of background rows whose miss mask on leaf L is a subset of S (leaves x 2^n)."""
+    n = background.shape[1]
+    g = np.zeros((lo.shape[0], 2 ** n))
+    for start in range(0, background.shape[0], 100):
+        masks = miss_masks(background[start:start + 100], lo, hi)
+        leaf = np.broadcast_to(np.arange(lo.shape[0])[None, :], masks.shape)
+        np.add.at(g, (leaf.ravel(), masks.ravel()), 1.0)
+    for j in range(n):
+        with_bit = (np.arange(2 ** n) >> j) & 1 == 1
+        g[:, with_bit] += g[:, ~with_bit]
+    return g / background.shape[0]
+
+
 def shapley_values(model: PipelineModel, explain: DataFrame, background: DataFrame,
                    features: Sequence[str]) -> DataFrame:
-    """bag_id, feature, phi, base_value, prediction_log for every explained row and feature."""
+    """bag_id, feature, phi, base_value, prediction_log for every explained row and feature.
+
+    Leaf-wise evaluation (see the module text); falls back to scoring every
+    hybrid row when the model's leaves x coalitions exceed the bound.
+    """
+    spark = explain.sparkSession
+    n = len(features)
+    bg = np.array([[r[f] for f in features] for r in _background(background, features)], dtype=float)
+    lo, hi, value = tree_leaves(spark, model, n)
+    if lo.shape[0] * 2 ** n > LEAF_COALITIONS_MAX:
+        return shapley_values_scored(model, explain, background, features)
+    weighted = value[:, None] * reach_shares(bg, lo, hi)
+    shared = spark.sparkContext.broadcast((lo, hi, weighted, coalition_coefficients(n)))
+    names = list(features)
+    subsets = np.arange(2 ** n)
+
+    def attribute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        b_lo, b_hi, b_weighted, coef = shared.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[names].to_numpy(dtype=float)
+            out = []
+            for start in range(0, len(x), 64):
+                masks = miss_masks(x[start:start + 64], b_lo, b_hi)
+                for k, m in enumerate(masks):
+                    v = (b_weighted * ((m[:, None] & subsets[None, :]) == 0)).sum(axis=0)
+                    phi = v @ coef
+                    out.append(pd.DataFrame({
+                        "bag_id": pdf["bag_id"].iloc[start + k], "feature": names, "phi": phi,
+                        "base_value": v[0], "prediction_log": v[-1]}))
+            yield pd.concat(out, ignore_index=True)
+
+    rows = explain.select("bag_id", *[F.col(f).cast("double").alias(f) for f in features])
+    # Each row costs leaves x 2^n operations, so spread the (narrow) rows over every core.
+    parts = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return rows.repartition(parts).mapInPandas(attribute, SHAP_SCHEMA)
+
+
+def shapley_values_scored(model: PipelineModel, explain: DataFrame, background: DataFrame,
+                          features: Sequence[str]) -> DataFrame:
+    """The same attributions, scoring every hybrid row (e, S, b) through the model.
+
+    Coalitions are bit masks 0 .. 2^n - 1 exploded per row; the background is
+    a fixed-size set (checked) carried in the plan as an array literal. The
+    hybrid rows stream through the model in the executors and are reduced by
+    partial aggregation.
+    """
     n = len(features)
-    bg_rows = background.select(*[F.col(f).cast("double").alias(f) for f in features]).limit(BACKGROUND_MAX + 1).collect()
-    if not 0 < len(bg_rows) <= BACKGROUND_MAX:
-        raise ValueError(f"background must hold 1..{BACKGROUND_MAX} rows, got {len(bg_rows)}")
+    bg_rows = _background(background, features)
     # The checked, fixed-size background travels with the plan as one array literal.
     bg = F.array(*[F.struct(*[F.lit(r[f]).cast("double").alias(f) for f in features]) for r in bg_rows])
     masks = F.explode(F.sequence(F.lit(0), F.lit(2 ** n - 1))).alias("_mask")
