@@ -14,6 +14,7 @@ import math
 import random
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -216,12 +217,18 @@ def fold_of(key: str, seed: int, folds: int) -> F.Column:
 
 
 def cross_validate(train_rows: DataFrame, params: GbtParams = GbtParams(), folds: int = 5,
-                   seed: int = SEED, features: Sequence[str] = FEATURES) -> DataFrame:
-    """R-squared on log price per fold (model fitted on the other folds), plus the mean row."""
+                   seed: int = SEED, features: Sequence[str] = FEATURES, parallelism: int = 0) -> DataFrame:
+    """R-squared on log price per fold (model fitted on the other folds), plus the mean row.
+
+    The fold fits are independent Spark jobs and are submitted concurrently
+    (`parallelism` at a time, default all folds), as MLlib's CrossValidator
+    does: each boosting round is a short job, so on their own the fits leave
+    most of the cluster idle between rounds.
+    """
     spark = train_rows.sparkSession
     tagged = train_rows.withColumn("_fold", fold_of("bag_id", seed, folds))
-    out = []
-    for k in range(folds):
+
+    def score(k: int) -> tuple[int, int, float | None]:
         fit_part = tagged.where(F.col("_fold") != k)
         score_part = tagged.where(F.col("_fold") == k)
         model = fit_gbt(fit_part, features, params, seed)
@@ -231,7 +238,10 @@ def cross_validate(train_rows: DataFrame, params: GbtParams = GbtParams(), folds
             F.var_pop(LABEL).alias("var"),
         ).first()
         r2 = None if not m["var"] else 1.0 - m["mse"] / m["var"]
-        out.append((k, int(m["n"]), r2))
+        return k, int(m["n"]), r2
+
+    with ThreadPoolExecutor(max_workers=parallelism or folds) as pool:
+        out = list(pool.map(score, range(folds)))
     values = [r for _, _, r in out if r is not None]
     mean = sum(values) / len(values) if values else None
     out.append((None, sum(n for _, n, _ in out), mean))

@@ -135,3 +135,9 @@ def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from woonwaarde.operators import explain
 
     return explain.attribution_summary(_shap(spark, data_dir), model.FEATURES)
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold R-squared of the default setting over the training rows (test rows held out)."""
+    prepared = cut_lineage(model.prepared_training_rows(FeatureLayers(spark, data_dir).mart_features))
+    return model.cross_validate(prepared.where(~F.col("is_test")))
