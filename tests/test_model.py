@@ -160,3 +160,31 @@ def test_shapley_efficiency_and_dummy_features(fitted):
     assert sorted(r["rank"] for r in summary) == list(range(1, 9))
     best = min(summary, key=lambda r: r["rank"])
     assert best["mean_abs_shap"] == max(r["mean_abs_shap"] for r in summary)
+
+
+def _tiny_settings():
+    base = {"subsample": 1.0, "colsample_bytree": 1.0, "min_child_weight": 1, "reg_alpha": 1e-8,
+            "reg_lambda": 1e-8}
+    return [dict(base, trial=0, n_estimators=4, max_depth=3, learning_rate=0.1),
+            dict(base, trial=1, n_estimators=8, max_depth=4, learning_rate=0.2)]
+
+
+def test_training_run_reports_the_saved_model(spark, sf0001):
+    from woonwaarde.plans import model_queries
+
+    out = model_queries.training_run(spark, sf0001, folds=2, settings=_tiny_settings()).collect()
+    assert len(out) == 1
+    rec = out[0]
+    prepared = model.prepared_training_rows(FeatureLayers(spark, sf0001).mart_features)
+    assert rec["n_test"] == prepared.where(F.col("is_test")).count()
+    assert rec["passed"] == (rec["r2_log"] >= model_queries.R2_LOG_TARGET)
+    run = next(r for r in model_queries._RUNS.values() if r.run_id == rec["run_id"])
+    loaded, parts = model.load_run(spark, run.root, rec["run_id"])
+    again = model.held_out_metrics(
+        model.predict(loaded, prepared).select("bag_id", "is_test", model.LABEL, "prediction_log")).first()
+    assert again["r2_log"] == pytest.approx(rec["r2_log"], abs=1e-12)
+    assert parts["record"]["r2_log"] == pytest.approx(rec["r2_log"], abs=1e-12)
+    trials = spark.read.parquet(f"{run.root}/{rec['run_id']}/trials").collect()
+    best = [t for t in trials if t["is_best"]]
+    assert len(best) == 1 and best[0]["cv_r2"] == rec["cv_r2"]
+    assert best[0]["cv_r2"] == max(t["cv_r2"] for t in trials)

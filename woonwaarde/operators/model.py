@@ -267,15 +267,16 @@ def draw_trials(trials: int = 50, seed: int = SEED) -> list[dict]:
 
 
 def tune_gbt(train_rows: DataFrame, trials: int = 50, seed: int = SEED, folds: int = 5,
-             features: Sequence[str] = FEATURES) -> DataFrame:
+             features: Sequence[str] = FEATURES, settings: list[dict] | None = None) -> DataFrame:
     """Score seeded settings by cross-validated R-squared; every trial plus is_best.
 
-    MLlib trees have no leaf-weight penalties, so reg_alpha and reg_lambda are
-    drawn and reported but do not change the fit.
+    `settings` replaces the seeded draw with given trials (same keys as
+    draw_trials). MLlib trees have no leaf-weight penalties, so reg_alpha and
+    reg_lambda are drawn and reported but do not change the fit.
     """
     spark = train_rows.sparkSession
     rows = []
-    for t in draw_trials(trials, seed):
+    for t in settings if settings is not None else draw_trials(trials, seed):
         params = GbtParams(t["n_estimators"], t["max_depth"], t["learning_rate"], t["subsample"],
                            t["colsample_bytree"], t["min_child_weight"])
         cv = cross_validate(train_rows, params, folds, seed, features).where(F.col("fold").isNull()).first()
@@ -330,5 +331,12 @@ def load_run(spark: SparkSession, root: str, run_id: str) -> tuple[PipelineModel
     return PipelineModel.load(f"{base}/model"), parts
 
 
+def best_params(tuning: DataFrame) -> tuple[GbtParams, float | None]:
+    """The setting of the trial marked is_best and its cross-validated R-squared."""
+    b = tuning.where(F.col("is_best")).first()
+    return GbtParams(b["n_estimators"], b["max_depth"], b["learning_rate"], b["subsample"],
+                     b["colsample_bytree"], b["min_child_weight"]), b["cv_r2"]
+
+
 def params_json(params: GbtParams) -> str:
     return json.dumps(params.__dict__, sort_keys=True)

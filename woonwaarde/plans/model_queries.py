@@ -141,3 +141,31 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold R-squared of the default setting over the training rows (test rows held out)."""
     prepared = cut_lineage(model.prepared_training_rows(FeatureLayers(spark, data_dir).mart_features))
     return model.cross_validate(prepared.where(~F.col("is_test")))
+
+
+R2_LOG_TARGET = 0.82
+
+RUN_RESULT = "run_id string, r2_log double, n_test bigint, passed boolean, cv_r2 double"
+
+
+def training_run(spark: SparkSession, data_dir: str, trials: int = 50, folds: int = 5,
+                 settings: list[dict] | None = None) -> DataFrame:
+    """The whole training job: tune, fit the best setting, evaluate held-out rows and save the run.
+
+    Tuning sees only the training rows (is_test false). The best trial is
+    fitted on all training rows, saved with its run record, importances,
+    lookups and the tuning trials, then loaded back; r2_log is recomputed
+    from the loaded model on the test rows, so the reported figure is that of
+    the saved model. `passed` tells whether r2_log reaches R2_LOG_TARGET.
+    """
+    prepared = cut_lineage(model.prepared_training_rows(FeatureLayers(spark, data_dir).mart_features))
+    tuning = cut_lineage(model.tune_gbt(prepared.where(~F.col("is_test")), trials, model.SEED, folds,
+                                        settings=settings))
+    params, cv_r2 = model.best_params(tuning)
+    run = trained_run(spark, data_dir, params)
+    tuning.write.parquet(f"{run.root}/{run.run_id}/trials")
+    rescored = model.predict(run.model, run.prepared).select("bag_id", "is_test", model.LABEL, "prediction_log")
+    m = model.held_out_metrics(rescored).first()
+    r2_log = m["r2_log"]
+    passed = r2_log is not None and r2_log >= R2_LOG_TARGET
+    return spark.createDataFrame([(run.run_id, r2_log, int(m["n_test"]), passed, cv_r2)], RUN_RESULT)
