@@ -188,3 +188,12 @@ def test_training_run_reports_the_saved_model(spark, sf0001):
     best = [t for t in trials if t["is_best"]]
     assert len(best) == 1 and best[0]["cv_r2"] == rec["cv_r2"]
     assert best[0]["cv_r2"] == max(t["cv_r2"] for t in trials)
+
+
+def test_tuning_does_not_depend_on_concurrency(spark, sf0001):
+    prepared = model.prepared_training_rows(FeatureLayers(spark, sf0001).mart_features)
+    train = prepared.where(~F.col("is_test")).checkpoint(eager=True)
+    one = model.tune_gbt(train, folds=2, settings=_tiny_settings(), parallelism=1).orderBy("trial").collect()
+    two = model.tune_gbt(train, folds=2, settings=_tiny_settings(), parallelism=2).orderBy("trial").collect()
+    assert [r["cv_r2"] for r in one] == pytest.approx([r["cv_r2"] for r in two], abs=1e-12)
+    assert sum(r["is_best"] for r in two) == 1

@@ -267,21 +267,27 @@ def draw_trials(trials: int = 50, seed: int = SEED) -> list[dict]:
 
 
 def tune_gbt(train_rows: DataFrame, trials: int = 50, seed: int = SEED, folds: int = 5,
-             features: Sequence[str] = FEATURES, settings: list[dict] | None = None) -> DataFrame:
+             features: Sequence[str] = FEATURES, settings: list[dict] | None = None,
+             parallelism: int = 2) -> DataFrame:
     """Score seeded settings by cross-validated R-squared; every trial plus is_best.
 
     `settings` replaces the seeded draw with given trials (same keys as
-    draw_trials). MLlib trees have no leaf-weight penalties, so reg_alpha and
-    reg_lambda are drawn and reported but do not change the fit.
+    draw_trials). Trials are scored `parallelism` at a time, each with its
+    folds fitted concurrently. MLlib trees have no leaf-weight penalties, so
+    reg_alpha and reg_lambda are drawn and reported but do not change the fit.
     """
     spark = train_rows.sparkSession
-    rows = []
-    for t in settings if settings is not None else draw_trials(trials, seed):
+
+    def score(t: dict) -> tuple:
         params = GbtParams(t["n_estimators"], t["max_depth"], t["learning_rate"], t["subsample"],
                            t["colsample_bytree"], t["min_child_weight"])
         cv = cross_validate(train_rows, params, folds, seed, features).where(F.col("fold").isNull()).first()
-        rows.append((t["trial"], t["n_estimators"], t["max_depth"], t["learning_rate"], t["subsample"],
-                     t["colsample_bytree"], t["min_child_weight"], t["reg_alpha"], t["reg_lambda"], cv["r2"]))
+        return (t["trial"], t["n_estimators"], t["max_depth"], t["learning_rate"], t["subsample"],
+                t["colsample_bytree"], t["min_child_weight"], t["reg_alpha"], t["reg_lambda"], cv["r2"])
+
+    chosen = settings if settings is not None else draw_trials(trials, seed)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(score, chosen))
     scores = [(r[9] if r[9] is not None else -math.inf, -r[0]) for r in rows]
     best = rows[scores.index(max(scores))][0]
     schema = ("trial int, n_estimators int, max_depth int, learning_rate double, subsample double, "
