@@ -7,7 +7,7 @@ Near duplicates are found in four steps, each over all documents:
    Each shingle is looked up once in the union of all the others, and the sets
    that fall short of the bound are done.
 3. The remaining sets are partitioned into groups that share their smallest
-   shingle hash. The token-group matrix says for each shingle which groups hold
+   common shingle hash. The token-group matrix says for each shingle which groups hold
    it, and a set opens only the groups where its overlap can reach the bound.
 4. In an opened group the set is compared exactly with the members, and one
    link is kept for each of the group's own components that it touches.
@@ -31,7 +31,7 @@ from woonwaarde.llm.hashing import distinct, shingles, text_bytes, word_hashes
 from woonwaarde.sources.tables import cut_lineage
 
 #: Shingles looked up together in one task.
-BUCKET_SHINGLES = 250_000
+BUCKET_SHINGLES = 1_000_000
 #: Shingles that a task gathers before it hands them out to the buckets.
 GATHER_SHINGLES = 2_000_000
 #: Members of a group, on average at most; larger groups are split.
@@ -185,11 +185,12 @@ def near_duplicates(documents: DataFrame, percent: int = 75, size: int = 5) -> D
         .withColumn("index", F.expr(f"cast(n - ceil(2 * {percent} * n / {100 + percent}) + 1 - alone as int)"))
         .where("probe > 0")
     )
-    key = left.select("doc_id", F.array_min("tokens").alias("least"))
-    parts = key.groupBy("least").agg(F.ceil(F.count("*") / GROUP_SETS).alias("parts"))
-    grouped = key.join(parts, "least").select("doc_id", F.xxhash64("least", F.expr("pmod(xxhash64(doc_id), parts)")).alias("group"))
-    rare = cut_lineage(rare.join(grouped, "doc_id").select("doc_id", "group", F.expr("slice(t.token, 1, probe)").alias("probes"),
-                                                            F.expr("slice(t.token, 1, greatest(index, 0))").alias("indexed")))
+    # A shingle that no other set holds says nothing about a set's neighbours, so groups go by the others.
+    rare = cut_lineage(rare.select("doc_id", F.array_min("t.token").alias("least"), F.expr("slice(t.token, 1, probe)").alias("probes"),
+                                   F.expr("slice(t.token, 1, greatest(index, 0))").alias("indexed")))
+    parts = rare.groupBy("least").agg(F.ceil(F.count("*") / GROUP_SETS).alias("parts"))
+    rare = rare.join(parts, "least").withColumn("group", F.xxhash64("least", F.expr("pmod(xxhash64(doc_id), parts)")))
+    grouped = rare.select("doc_id", "group")
     matrix = rare.select("group", F.explode("indexed").alias("token")).groupBy("token").agg(F.collect_set("group").alias("groups"))
     opened = (
         rare.select("doc_id", F.explode("probes").alias("token")).join(matrix, "token")
