@@ -1,13 +1,50 @@
-"""Each operator over a whole table, reduced to ids, counts and digests: functions of `(spark, data_dir)`."""
+"""Each operator over a whole table, reduced to ids, counts and digests: functions of `(spark, data_dir)`.
+
+Tokenizer files come from the folder that the environment variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from woonwaarde.llm import byte_bpe, packing, repeated_text, similarity_join, token_counts
+from woonwaarde.sources.tables import new_run_dir, read_table
+
+#: Token id that ends each document in a packed sequence.
+END_ID = 2
 
-from woonwaarde.llm import similarity_join
-from woonwaarde.sources.tables import read_table
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of shingles and near-duplicate class of every document."""
     return similarity_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of what stays."""
+    kept = repeated_text.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, through a cache that starts empty."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), new_run_dir(spark, "token-counts"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's pieces in training sequences of 1024 tokens."""
+    return packing.packed_digests(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID)
