@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from woonwaarde.llm import byte_bpe, packing, repeated_text, similarity_join, token_counts
+from woonwaarde.llm import byte_bpe, packing, quality_rules, repeated_text, similarity_join, token_counts, toxicity
 from woonwaarde.sources.tables import new_run_dir, read_table
 
 #: Token id that ends each document in a packed sequence.
@@ -48,3 +48,15 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document's pieces in training sequences of 1024 tokens."""
     return packing.packed_digests(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    judged = quality_rules.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; 0.7 or more counts as toxic."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
