@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from woonwaarde.llm import byte_bpe, packing, quality_rules, repeated_text, similarity_join, token_counts, toxicity
+from woonwaarde.llm import byte_bpe, nearest, packing, quality_rules, repeated_text, similarity_join, token_counts, toxicity, warc
 from woonwaarde.sources.tables import new_run_dir, read_table
 
 #: Token id that ends each document in a packed sequence.
@@ -60,3 +60,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; 0.7 or more counts as toxic."""
     scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archives say of every page after writing them and reading them back.
+
+    Size and digest of a response are taken from the payload as read.
+    """
+    folder, listed = new_run_dir(spark, "archives"), new_run_dir(spark, "archive-list")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder).write.parquet(listed)
+    records = warc.read_archives(spark.read.parquet(listed), folder)
+    return records.select(
+        "page_id", F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
