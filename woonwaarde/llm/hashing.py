@@ -72,18 +72,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[starts[0] : starts[-1]], starts - starts[0]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word in reading order, and the index of each text's first word (and one past the last)."""
-    blank = _spaces()[data]
-    first = ~blank
-    first[1:] &= blank[:-1]
-    inner = starts[:-1][starts[:-1] < starts[1:]]
-    first[inner] = ~blank[inner]
-    begins = np.flatnonzero(first)
-    last = ~blank
-    last[:-1] &= blank[1:]
-    last[starts[1:][starts[:-1] < starts[1:]] - 1] = ~blank[starts[1:][starts[:-1] < starts[1:]] - 1]
-    ends = np.flatnonzero(last) + 1
+def word_places(data: np.ndarray, starts: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends, in reading order; `between` marks the byte values that separate words."""
+    blank = between[data]
+    begins, ends = ~blank, ~blank
+    begins[1:] &= blank[:-1]
+    ends[:-1] &= blank[1:]
+    # Words also begin and end with their text.
+    filled = starts[:-1] < starts[1:]
+    for edges, at in ((begins, starts[:-1][filled]), (ends, starts[1:][filled] - 1)):
+        edges[at] = ~blank[at]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def hash_words(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """Hash of each word between the given places."""
     hashes = np.empty(len(begins), np.uint64)
     codes, word = byte_codes(fold_case), 0
     while word < len(begins):
@@ -96,7 +99,13 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, fold_case: bool = True) ->
         b, e = begins[word:after] - low, ends[word:after] - low
         hashes[word:after] = (sums[e] - sums[b]) * down[b] + (e - b).astype(np.uint64)
         word = after
-    return mix(hashes), np.searchsorted(begins, starts)
+    return mix(hashes)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word in reading order, and the index of each text's first word (and one past the last)."""
+    begins, ends = word_places(data, starts, _spaces())
+    return hash_words(data, begins, ends, fold_case), np.searchsorted(begins, starts)
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from woonwaarde.llm import byte_bpe, nearest, packing, quality_rules, repeated_text, similarity_join, token_counts, toxicity, warc
+from woonwaarde.llm import byte_bpe, licenses, nearest, packing, quality_rules, repeated_text, similarity_join, token_counts, toxicity, warc
 from woonwaarde.sources.tables import new_run_dir, read_table
 
 #: Token id that ends each document in a packed sequence.
@@ -79,3 +79,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings found for every twentieth one."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license text or notice in the documents, with its coverage and place."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
