@@ -36,6 +36,8 @@ BUCKET_SHINGLES = 1_000_000
 GATHER_SHINGLES = 2_000_000
 #: Members of a group, on average at most; larger groups are split.
 GROUP_SETS = 256
+#: Queries compared with a group in one task, on average at most.
+QUERY_SETS = 1024
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -192,14 +194,15 @@ def near_duplicates(documents: DataFrame, percent: int = 75, size: int = 5) -> D
     rare = rare.join(parts, "least").withColumn("group", F.xxhash64("least", F.expr("pmod(xxhash64(doc_id), parts)")))
     grouped = rare.select("doc_id", "group")
     matrix = rare.select("group", F.explode("indexed").alias("token")).groupBy("token").agg(F.collect_set("group").alias("groups"))
-    opened = (
+    opened = cut_lineage(
         rare.select("doc_id", F.explode("probes").alias("token")).join(matrix, "token")
         .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups"))
         .select("doc_id", F.explode("groups").alias("group"))
     )
-    queries = opened.join(left, "doc_id").withColumn("part", F.expr("pmod(xxhash64(doc_id), 64)"))
-    wanted = opened.select("group", F.expr("pmod(xxhash64(doc_id), 64)").alias("part")).distinct()
-    members = grouped.join(left, "doc_id").join(wanted, "group")
+    # A group is sent once for each block of the queries that open it.
+    asked = opened.groupBy("group").agg(F.ceil(F.count("*") / QUERY_SETS).alias("n_parts"))
+    queries = opened.join(asked, "group").select("doc_id", "group", F.expr("pmod(xxhash64(doc_id), n_parts)").alias("part")).join(left, "doc_id")
+    members = grouped.join(asked, "group").select("doc_id", "group", F.expr("explode(sequence(0L, n_parts - 1))").alias("part")).join(left, "doc_id")
 
     def open_group(rows: pa.Table, asked: pa.Table) -> pa.Table:
         a, b = [], []
