@@ -33,7 +33,7 @@ from woonwaarde.llm.hashing import byte_codes, text_bytes
 #: Length of the strings that are compared, and of the anchors in them.
 STRING_BYTES, ANCHOR_BYTES = 50, 24
 #: Text of a unit, and text whose runs meet in one bucket.
-UNIT_BYTES, BUCKET_BYTES = 4 << 20, 16 << 20
+UNIT_BYTES, BUCKET_BYTES = 4 << 20, 4 << 20
 #: Text refined at once inside a task.
 PIECE_BYTES = 1 << 18
 #: Strings in a run at most: two strings at its ends then hold all of its bytes.
@@ -217,13 +217,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
         late, wanted, strings = (_told(answers, kind) for kind in (0, 1, 2))
-        own_runs, own_strings = [], []
-        for p in _pieces(rows):
+        own_runs, own_strings, pieces = [], [], list(_pieces(rows))
+        for p in pieces:
             own_runs.append(_earliest(p.run, p.doc))
             own_strings.append(_earliest(*_open_strings(p, wanted)[1:3]))
         runs, strings = _merged(late, _gathered(own_runs, 2)), _merged(strings, _gathered(own_strings, 2))
         n_removed, n_spans, kept = [], [], []
-        for p in _pieces(rows):
+        for p in pieces:
             gone = np.zeros(len(p.data) + 1, np.int32)
             whole = _known(p.run, runs) < p.doc
             np.add.at(gone, p.first[whole], 1)
