@@ -40,7 +40,7 @@ PIECE_BYTES = 1 << 18
 RUN_STRINGS = 32
 
 _LAST = np.iinfo(np.int64).max
-_REPORT = "bucket int, unit int, anchors array<long>, runs array<long>, docs array<long>"
+_REPORT = "bucket int, unit int, anchors array<int>, keys array<long>, docs binary"
 _ANSWER = "unit int, kind int, keys array<long>, docs array<long>"
 
 
@@ -111,13 +111,26 @@ def _pieces(table: pa.Table) -> Iterator[_Piece]:
     return map(_Piece, slices(table.to_batches(), "text", PIECE_BYTES))
 
 
-def _report(unit: int, n_buckets: int, anchors: np.ndarray, runs: np.ndarray, docs: np.ndarray) -> pa.Table:
+def _pack(docs: np.ndarray) -> bytes:
+    """Ascending numbers as steps, whose bytes are put in order of place, so that the many zeros compress well."""
+    return np.diff(docs, prepend=np.int64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(column: pa.ChunkedArray) -> np.ndarray:
+    steps = (np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for packed in column.to_pylist())
+    return np.concatenate([np.zeros(0, np.int64), *map(np.cumsum, steps)])
+
+
+def _report(unit: int, n_buckets: int, dealt_by: np.ndarray, keys: np.ndarray, docs: np.ndarray, anchors: np.ndarray | None = None) -> pa.Table:
     """One row for each bucket, with what the unit holds for it, in the order of documents."""
-    bucket = ((anchors.view(np.uint64) >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
+    bucket = ((dealt_by.view(np.uint64) >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
     order = np.lexsort((docs, bucket))
     rows, sizes = np.unique(bucket, return_counts=True)
-    return pa.table({"bucket": rows.astype(np.int32), "unit": np.full(len(rows), unit, np.int32),
-                     **{k: list_array(x[order], sizes) for k, x in (("anchors", anchors), ("runs", runs), ("docs", docs))}})
+    docs, ends = docs[order], np.cumsum(sizes)
+    # Within a bucket half of an anchor is enough: runs that meet by chance are refined in vain, and nothing else.
+    short = list_array(anchors[order].astype(np.int32), sizes) if anchors is not None else list_array(np.zeros(0, np.int32), 0 * sizes)
+    return pa.table({"bucket": rows.astype(np.int32), "unit": np.full(len(rows), unit, np.int32), "anchors": short, "keys": list_array(keys[order], sizes),
+                     "docs": pa.array([_pack(docs[a:b]) for a, b in zip(ends - sizes, ends, strict=True)], pa.binary())})
 
 
 def _answer(units: np.ndarray, kind: int, keys: np.ndarray, docs: np.ndarray) -> pa.Table:
@@ -136,7 +149,7 @@ def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _meet_runs(rows: pa.Table) -> pa.Table:
     """Kind 0: runs that an earlier document of another unit holds. Kind 1: runs to refine, told to the unit of their first document."""
-    (anchors, sizes), (runs, _), (docs, _) = (flat_list(rows[k]) for k in ("anchors", "runs", "docs"))
+    (anchors, _), (runs, sizes), docs = flat_list(rows["anchors"]), flat_list(rows["keys"]), _unpack(rows["docs"])
     units = np.repeat(rows["unit"].to_numpy(), sizes)
     order = np.lexsort((docs, runs, anchors))
     anchors, runs, docs, units = anchors[order], runs[order], docs[order], units[order]
@@ -152,7 +165,7 @@ def _meet_runs(rows: pa.Table) -> pa.Table:
 
 def _meet_strings(rows: pa.Table) -> pa.Table:
     """Kind 2: strings that an earlier document of another unit holds."""
-    (keys, sizes), (docs, _) = (flat_list(rows[k]) for k in ("runs", "docs"))
+    (keys, sizes), docs = flat_list(rows["keys"]), _unpack(rows["docs"])
     units = np.repeat(rows["unit"].to_numpy(), sizes)
     order = np.lexsort((docs, keys))
     keys, docs, units = keys[order], docs[order], units[order]
@@ -179,11 +192,11 @@ def _merged(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
     return _earliest(np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]]))
 
 
-def _open_strings(piece: _Piece, wanted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Position, bucket, doc and anchor of each string in the runs to refine."""
+def _open_strings(piece: _Piece, wanted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Position, bucket and doc of each string in the runs to refine."""
     runs = np.flatnonzero(_known(piece.run, wanted) == piece.doc)
     at, n = ranges(piece.first[runs], piece.length[runs]), piece.length[runs]
-    return at, piece.strings[at].view(np.int64), np.repeat(piece.doc[runs], n), np.repeat(piece.anchor[runs], n)
+    return at, piece.strings[at].view(np.int64), np.repeat(piece.doc[runs], n)
 
 
 def _gathered(parts: list[tuple[np.ndarray, ...]], n: int) -> tuple[np.ndarray, ...]:
@@ -206,21 +219,21 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     def report_runs(rows: pa.Table) -> pa.Table:
         run, doc, anchor = _earliest(*_gathered([_earliest(p.run, p.doc, p.anchor) for p in _pieces(rows)], 3))
-        return _report(rows["unit"][0].as_py(), n_buckets, anchor, run, doc)
+        return _report(rows["unit"][0].as_py(), n_buckets, anchor, run, doc, anchor)
 
     def report_strings(rows: pa.Table, answers: pa.Table) -> pa.Table:
         if not rows.num_rows or not answers.num_rows:
             return _report(0, n_buckets, *_gathered([], 3))
         wanted = _told(answers, 1)
-        string, doc, anchor = _earliest(*_gathered([_earliest(*_open_strings(p, wanted)[1:]) for p in _pieces(rows)], 3))
-        return _report(rows["unit"][0].as_py(), n_buckets, anchor, string, doc)
+        string, doc = _earliest(*_gathered([_earliest(*_open_strings(p, wanted)[1:]) for p in _pieces(rows)], 2))
+        return _report(rows["unit"][0].as_py(), n_buckets, string, string, doc)
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
         late, wanted, strings = (_told(answers, kind) for kind in (0, 1, 2))
         own_runs, own_strings, pieces = [], [], list(_pieces(rows))
         for p in pieces:
             own_runs.append(_earliest(p.run, p.doc))
-            own_strings.append(_earliest(*_open_strings(p, wanted)[1:3]))
+            own_strings.append(_earliest(*_open_strings(p, wanted)[1:]))
         runs, strings = _merged(late, _gathered(own_runs, 2)), _merged(strings, _gathered(own_strings, 2))
         n_removed, n_spans, kept = [], [], []
         for p in pieces:
@@ -228,7 +241,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             whole = _known(p.run, runs) < p.doc
             np.add.at(gone, p.first[whole], 1)
             np.add.at(gone, p.first[whole] + p.length[whole] + STRING_BYTES - 1, -1)
-            at, string, doc, _ = _open_strings(p, wanted)
+            at, string, doc = _open_strings(p, wanted)
             at = at[_known(string, strings) < doc]
             np.add.at(gone, at, 1)
             np.add.at(gone, at + STRING_BYTES, -1)
