@@ -10,6 +10,7 @@ from woonwaarde.functions.columns import (
     hash_key,
     in_range,
     iso_utc_text,
+    json_object,
     month_key,
     normalize_postcode,
     one_hot,
@@ -29,6 +30,7 @@ __all__ = [
     "hash_key",
     "in_range",
     "iso_utc_text",
+    "json_object",
     "month_key",
     "normalize_postcode",
     "one_hot",

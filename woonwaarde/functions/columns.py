@@ -115,11 +115,32 @@ def clamp(c, lo, hi) -> Column:
     return F.when(col.isNotNull(), F.least(F.greatest(col, F.lit(lo)), F.lit(hi)))
 
 
+def utc_wall_clock(ts_col) -> Column:
+    """An instant as UTC date and time without zone, whatever the session's time zone."""
+    seconds = (F.unix_micros(_col(ts_col)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def month_key(ts_col) -> Column:
-    """UTC month as yyyyMM text (the session time zone must be UTC)."""
-    return F.date_format(_col(ts_col), "yyyyMM")
+    """UTC month of an instant as yyyyMM text."""
+    return F.replace(F.substring(utc_wall_clock(ts_col).cast("string"), 1, 7), F.lit("-"), F.lit(""))
+
+
+def iso_utc_text(utc_col) -> Column:
+    """ISO-8601 text ending in Z, with microseconds, of a UTC date and time without zone."""
+    text = F.replace(_col(utc_col).cast("string"), F.lit(" "), F.lit("T"))
+    dotted = F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit(".")))
+    return F.concat(F.rpad(dotted, 26, "0"), F.lit("Z"))
+
 
+def json_object(text_col) -> Column:
+    """A text that is exactly one JSON object as a map of its values' text; anything else gives null.
 
-def iso_utc_text(ts_col) -> Column:
-    """ISO-8601 text ending in Z, with microseconds."""
-    return F.date_format(_col(ts_col), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    Spark's parser stops after the first value. So the text is read as the only
+    element of an array and as a field with another one behind it: only a single
+    whole value fits both.
+    """
+    text, strict = _col(text_col), {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    followed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')), "whole boolean", strict)
+    return F.when((F.size(listed) == 1) & F.coalesce(followed["whole"], F.lit(False)), listed[0])

@@ -34,7 +34,7 @@ LABEL = "target_price_log"
 SEED = 42
 TEST_SHARE_PCT = 20
 
-# Values given to feature columns the input lacks (and to their nulls).
+# Values given to feature columns the input lacks, and to their nulls except those of the postcode count.
 FEATURE_DEFAULTS = {
     "n_properties_in_postcode": 100, "dist_centrum_m": 2500.0, "dist_station_m": 800.0,
     "n_shops_500m": 10, "n_schools_1km": 3, "wijk_gemiddeld_inkomen": 35000.0,
@@ -104,11 +104,15 @@ def frequency_encode(fit_rows: DataFrame, apply_rows: DataFrame) -> DataFrame:
 def _feature_column(name: str, present: set[str]):
     if name == "oppervlakte_log":
         return F.log(F.greatest(F.col("oppervlakte_m2").cast("double"), F.lit(1.0)))
-    if name in USE_FLAG_DEFAULTS and "gebruiksdoel" not in present and name not in present:
-        return F.lit(USE_FLAG_DEFAULTS[name])
+    if name in USE_FLAG_DEFAULTS and name not in present:
+        # is_wonen marks the use "wonen", and so on.
+        known = "gebruiksdoel" in present
+        return (F.col("gebruiksdoel") == name.removeprefix("is_")).cast("int") if known else F.lit(USE_FLAG_DEFAULTS[name])
     if name in FEATURE_DEFAULTS:
         fill = F.lit(FEATURE_DEFAULTS[name])
-        return F.coalesce(F.col(name), fill) if name in present else fill
+        if name not in present:
+            return fill
+        return F.col(name) if name == "n_properties_in_postcode" else F.coalesce(F.col(name), fill)
     return F.col(name)
 
 

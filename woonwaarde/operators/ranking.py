@@ -46,6 +46,4 @@ def number_within_groups(
         ),
     ).drop("_cnt")
     joined = local.join(offsets, [*group, "_chunk"], "inner")
-    return joined.select(
-        *df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(out)
-    )
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(out))

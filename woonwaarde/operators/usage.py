@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from woonwaarde.config import DEFAULT, Settings
 from woonwaarde.functions import columns as C
 from woonwaarde.operators.ranking import number_within_groups
+from woonwaarde.sources.tables import cut_lineage
 
 REQUEST_FIELDS = ["postcode", "huisnummer", "oppervlakte_m2", "bouwjaar"]
 
@@ -43,8 +44,8 @@ def validate_requests(requests: DataFrame, settings: Settings = DEFAULT) -> Data
     )
 
 
-def resolve_plans(requests: DataFrame, api_keys: DataFrame) -> DataFrame:
-    """Caller plan per request from the SHA-256 of its key.
+def with_callers(requests: DataFrame, api_keys: DataFrame) -> DataFrame:
+    """Add key_hash, authorised, plan and is_demo to requests that have an `api_key`.
 
     A registered hash gives its stored plan (free when null); an unregistered
     `demo_` key gives pro; anything else is unauthorised. The key table is
@@ -52,13 +53,12 @@ def resolve_plans(requests: DataFrame, api_keys: DataFrame) -> DataFrame:
     """
     key = F.col("api_key")
     hashed = F.when(key.isNotNull() & (key != ""), C.hash_key(key))
-    req = requests.select("request_id", "api_key", hashed.alias("key_hash"))
     keys = api_keys.select("key_hash", F.col("plan").alias("_plan"), F.lit(True).alias("_registered"))
-    j = req.join(keys, "key_hash", "left")
+    j = requests.withColumn("key_hash", hashed).join(keys, "key_hash", "left")
     registered = F.coalesce(F.col("_registered"), F.lit(False))
     demo = ~registered & F.coalesce(F.col("api_key").startswith("demo_"), F.lit(False))
     return j.select(
-        "request_id",
+        *requests.columns,
         "key_hash",
         (registered | demo).alias("authorised"),
         F.when(registered, F.coalesce(F.col("_plan"), F.lit("free")))
@@ -68,6 +68,11 @@ def resolve_plans(requests: DataFrame, api_keys: DataFrame) -> DataFrame:
     )
 
 
+def resolve_plans(requests: DataFrame, api_keys: DataFrame) -> DataFrame:
+    """Caller plan per request from the SHA-256 of its key; see `with_callers`."""
+    return with_callers(requests.select("request_id", "api_key"), api_keys).drop("api_key")
+
+
 def rate_limit_audit(requests: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Number each request within its client address and clock minute; flag those past the limit."""
     minute = F.date_trunc("minute", F.col("requested_at"))
@@ -83,7 +88,7 @@ def rate_limit_audit(requests: DataFrame, settings: Settings = DEFAULT) -> DataF
         "request_id",
         "client_ip",
         "minute_start",
-        "n_in_minute",
+        F.col("n_in_minute").cast("int").alias("n_in_minute"),
         (F.col("n_in_minute") > settings.rate_limit_per_minute).alias("is_rate_limited"),
     )
 
@@ -97,52 +102,74 @@ def plan_limit(plan: Column, settings: Settings = DEFAULT) -> Column:
     return expr.otherwise(F.lit(settings.quota_default)).cast("long")
 
 
-def admission(requests: DataFrame, api_keys: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Every request with its plan, validity, rate and quota numbering and final status.
-
-    Columns: request_id, key_hash, plan, is_demo, authorised, month, requested_at,
-    status, reason. Quota numbering counts only requests that reach the quota
-    step (authorised, valid, not rate-limited, not a demo key).
-    """
-    plans = resolve_plans(requests, api_keys)
-    valid = validate_requests(requests, settings).select("request_id", "is_valid")
-    rate = rate_limit_audit(requests, settings).select("request_id", "is_rate_limited")
-    base = (
-        requests.select("request_id", "requested_at")
-        .join(plans, "request_id")
-        .join(valid, "request_id")
-        .join(rate, "request_id")
-        .withColumn("month", C.month_key("requested_at"))
+def admission_inputs(requests: DataFrame, api_keys: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """What the admission rules look at, for every request, in one pass over the log."""
+    rows = requests.select(
+        "request_id", "requested_at", "client_ip", "api_key",
+        F.date_trunc("minute", F.col("requested_at")).alias("minute_start"),
+        C.month_key("requested_at").alias("month"),
+        (F.size(request_errors(settings)) == 0).alias("is_valid"),
     )
-    pre = (
+    return with_callers(rows, api_keys).drop("api_key")
+
+
+def number_in_minute(rows: DataFrame, out: str) -> DataFrame:
+    """Number `admission_inputs` rows within their client address and clock minute."""
+    return number_within_groups(rows, ["client_ip", "minute_start"], ["requested_at", "request_id"],
+                                F.date_trunc("second", F.col("requested_at")), out=out)
+
+
+def early_refusal(is_rate_limited: Column) -> Column:
+    """Status of a request that doesn't reach the quota step; null when it does."""
+    return (
         F.when(~F.col("authorised"), F.lit(401))
         .when(~F.col("is_valid"), F.lit(422))
-        .when(F.col("is_rate_limited"), F.lit(429))
-    )
-    base = base.withColumn("_pre", pre)
-    metered = base.where(F.col("_pre").isNull() & ~F.col("is_demo"))
-    others = base.where(F.col("_pre").isNotNull() | F.col("is_demo")).withColumn(
-        "_n", F.lit(None).cast("int")
+        .when(is_rate_limited, F.lit(429))
     )
-    numbered = number_within_groups(
-        metered, ["key_hash", "month"], ["requested_at", "request_id"],
-        F.date_trunc("hour", F.col("requested_at")), out="_n",
-    )
-    allrows = numbered.unionByName(others)
-    over = F.col("_n") > plan_limit(F.col("plan"), settings)
-    status = F.coalesce(F.col("_pre"), F.when(over, F.lit(429)).otherwise(F.lit(200)))
+
+
+def number_metered(rows: DataFrame, out: str) -> DataFrame:
+    """Number the requests that count towards a quota within their caller and month.
+
+    `rows` has `early_refusal` as `_early`. Refused requests and demo keys don't count.
+    """
+    metered = rows.where(F.col("_early").isNull() & ~F.col("is_demo"))
+    return number_within_groups(metered, ["key_hash", "month"], ["requested_at", "request_id"],
+                                F.date_trunc("hour", F.col("requested_at")), out=out)
+
+
+def decide(rows: DataFrame, numbered: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Final status and reason of `rows`, whose metered part is `numbered` with its quota count as `_n`."""
+    others = rows.where(F.col("_early").isNotNull() | F.col("is_demo")).withColumn("_n", F.lit(None).cast("bigint"))
+    early, over = F.col("_early"), F.col("_n") > plan_limit(F.col("plan"), settings)
+    status = F.coalesce(early, F.when(over, F.lit(429)).otherwise(F.lit(200)))
     reason = (
-        F.when(F.col("_pre") == 401, F.lit("unauthorised"))
-        .when(F.col("_pre") == 422, F.lit("invalid"))
-        .when(F.col("_pre") == 429, F.lit("rate"))
+        F.when(early == 401, F.lit("unauthorised"))
+        .when(early == 422, F.lit("invalid"))
+        .when(early == 429, F.lit("rate"))
         .when(over, F.lit("quota"))
     )
-    return allrows.select(
+    return numbered.unionByName(others).select(
         "request_id", "key_hash", "plan", "is_demo", "authorised", "month", "requested_at",
         status.cast("int").alias("status"), reason.alias("reason"),
     )
 
 
+def admission(requests: DataFrame, api_keys: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Every request with its plan, validity, rate and quota numbering and final status.
+
+    Columns: request_id, key_hash, plan, is_demo, authorised, month, requested_at,
+    status, reason. Quota numbering counts only requests that reach the quota
+    step (authorised, valid, not rate-limited, not a demo key). The log is read
+    once: what the rules look at is written to the shared folder, and so is the
+    outcome of the rate limit, which the quota step reads twice.
+    """
+    rated = number_in_minute(cut_lineage(admission_inputs(requests, api_keys, settings)), "_in_minute")
+    early = early_refusal(F.col("_in_minute") > settings.rate_limit_per_minute)
+    rows = cut_lineage(rated.withColumn("_early", early).drop("_in_minute", "client_ip", "minute_start", "is_valid"))
+    return decide(rows, number_metered(rows, "_n"), settings)
+
+
 def admit_requests(admitted: DataFrame) -> DataFrame:
     return admitted.select("request_id", "key_hash", "plan", "month", "status", "reason")
 

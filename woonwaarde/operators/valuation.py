@@ -158,7 +158,7 @@ def responses(
     `served` holds request columns and plan; `valued` holds request_id and
     estimated_value, confidence_low, confidence_high, price_per_m2.
     """
-    ts = C.iso_utc_text(F.current_timestamp() if valued_at is None else valued_at)
+    ts = C.iso_utc_text(C.utc_wall_clock(F.current_timestamp() if valued_at is None else valued_at))
     top = factors if factors is not None else F.array().cast(T.ArrayType(FACTOR))
     j = served.join(valued, "request_id")
     return j.select(

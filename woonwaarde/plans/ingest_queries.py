@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from woonwaarde import schemas
 from woonwaarde.sources import landed, landing, payloads
 from woonwaarde.sources.tables import new_run_dir, read_table
 from woonwaarde.sources.warehouse import TableStore
@@ -41,20 +42,27 @@ def parcel_features_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.parcel_features_flatten(_payloads(spark, data_dir))
 
 
+def _appended(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Append mapped records to the raw table in a new store and return them as stored."""
+    store = TableStore(spark, new_run_dir(spark, "mapped-load"))
+    landed.append_mapped(store, table, rows)
+    return store.read(table, schemas.RAW_TABLES[table]).select(*rows.columns)
+
+
 def load_addresses_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed.load_addresses_mapped(_payloads(spark, data_dir))
+    return _appended(spark, "bag_adressen", landed.load_addresses_mapped(_payloads(spark, data_dir)))
 
 
 def load_valuations_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed.load_valuations_mapped(_payloads(spark, data_dir))
+    return _appended(spark, "woz_waarden", landed.load_valuations_mapped(_payloads(spark, data_dir)))
 
 
 def load_labels_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed.load_labels_mapped(_payloads(spark, data_dir))
+    return _appended(spark, "ep_online_labels", landed.load_labels_mapped(_payloads(spark, data_dir)))
 
 
 def load_districts_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed.load_districts_mapped(_payloads(spark, data_dir))
+    return _appended(spark, "cbs_wijk_data", landed.load_districts_mapped(_payloads(spark, data_dir)))
 
 
 def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:

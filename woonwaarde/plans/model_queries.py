@@ -19,6 +19,9 @@ from woonwaarde.plans.serving import _serving
 from woonwaarde.sources.tables import cut_lineage, new_run_dir
 
 
+MODEL_TABLES = ["bag_adressen", "woz_waarden", "ep_online_labels", "cbs_wijk_data", "cbs_postcode_codes"]
+
+
 @dataclass
 class TrainedRun:
     root: str
@@ -31,12 +34,19 @@ class TrainedRun:
     postcode_counts: DataFrame
 
 
-_RUNS: dict[tuple[str, str], TrainedRun] = {}
+_RUNS: dict[tuple, TrainedRun] = {}
+
+
+def _files(spark: SparkSession, data_dir: str) -> tuple:
+    """Name, size and time of each file of the tables that the model learns from."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in MODEL_TABLES]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return tuple(sorted(tuple(row) for row in files.collect()))
 
 
 def trained_run(spark: SparkSession, data_dir: str, params: model.GbtParams = model.GbtParams()) -> TrainedRun:
-    """Fit (once per folder and session), save and reload the price model."""
-    key = (data_dir, model.params_json(params))
+    """Fit, save and reload the price model; once per session, as long as the tables' files stay the same."""
+    key = (spark.sparkContext.applicationId, _files(spark, data_dir), model.params_json(params))
     if key in _RUNS:
         return _RUNS[key]
     layers = FeatureLayers(spark, data_dir)

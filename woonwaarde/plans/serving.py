@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from woonwaarde import schemas
 from woonwaarde.config import DEFAULT, Settings
 from woonwaarde.operators import metrics, usage, valuation
+from woonwaarde.sources.landing import read_csv
 from woonwaarde.sources.tables import new_run_dir, read_table
 
 
@@ -49,7 +51,7 @@ class ServingTables:
             ).alias("comparable_properties"),
             F.lit(valuation.RULE_MODEL_VERSION).alias("model_version"),
             "plan",
-            valuation.C.iso_utc_text(F.current_timestamp() if valued_at is None else valued_at)
+            valuation.C.iso_utc_text(valuation.C.utc_wall_clock(F.current_timestamp() if valued_at is None else valued_at))
             .alias("timestamp"),
         )
 
@@ -144,5 +146,10 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.backtest(read_table(spark, data_dir, "observed_sales"))
 
 
+def backtest_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Back-test sales kept as CSV files with a header; `bouwjaar` may be absent."""
+    return valuation.backtest(read_csv(spark, paths, schemas.OBSERVED_SALES))
+
+
 def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.backtest_metrics(backtest(spark, data_dir))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from woonwaarde import schemas
+from woonwaarde.functions import columns as C
 from woonwaarde.sources.warehouse import TableStore
 
 LANDED_ADDRESSES = "landed_bag"
@@ -39,12 +40,9 @@ ADDRESS_RENAMES = {
     "woonplaatsnaam": "stad",
 }
 
-_RECORD = T.MapType(T.StringType(), T.StringType())
-
-
 def parse_record(body) -> Column:
-    """The body as a key/value map; null unless it is a JSON object."""
-    return F.from_json(body, _RECORD)
+    """The body as a key/value map; null unless it is exactly one JSON object."""
+    return C.json_object(body)
 
 
 def landed_records(payloads: DataFrame, source: str) -> DataFrame:

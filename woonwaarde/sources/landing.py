@@ -104,7 +104,7 @@ def land_batch(spark: SparkSession, df: DataFrame, root: str, source: str,
     """
     stamp = stamp or batch_stamp()
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    writer = df.coalesce(1).write
+    writer = df.repartition(1).write
     if by_gemeente:
         # A copy of the municipality splits the files, so each record keeps its own column.
         part = df.withColumn("_gemeente", F.col("gemeente"))

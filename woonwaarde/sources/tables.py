@@ -24,8 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the cluster for checkpoints and intermediate tables.
 
-    Uses the session's `spark.checkpoint.dir`. Only when that is unset (a local
-    session) a fresh folder is created and registered as the checkpoint folder.
+    Uses the session's `spark.checkpoint.dir`. When that is unset, a local session
+    gets a fresh folder; on a cluster, whose executors wouldn't see it, that is an error.
     """
     configured = spark.sparkContext.getCheckpointDir()
     if configured:
@@ -34,6 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir() or conf
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="woonwaarde-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from woonwaarde.config import DEFAULT, Settings
-from woonwaarde.functions import columns as C
 from woonwaarde.operators import usage
-from woonwaarde.operators.ranking import number_within_groups
+from woonwaarde.sources.landing import remove_own_folder
 
 RATE_STATE = "client_ip string, minute_start timestamp, n_seen bigint"
 QUOTA_STATE = "key_hash string, month string, n_metered bigint"
@@ -35,14 +34,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _previous_state(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
-    """The newest state snapshot written before `batch_id`; empty before the first batch."""
-    if not _exists(spark, folder):
+    """The snapshot of the micro-batch before `batch_id`; empty before the first one."""
+    path = f"{folder}/batch_id={batch_id - 1}"
+    if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    snaps = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.schema(schema).parquet(path)
 
 
 def admit_batch(batch: DataFrame, api_keys: DataFrame, rate_state: DataFrame, quota_state: DataFrame,
@@ -51,38 +47,14 @@ def admit_batch(batch: DataFrame, api_keys: DataFrame, rate_state: DataFrame, qu
 
     Same columns as `usage.admission`.
     """
-    plans = usage.resolve_plans(batch, api_keys)
-    valid = usage.validate_requests(batch, settings).select("request_id", "is_valid")
-    minute = F.date_trunc("minute", F.col("requested_at"))
-    rated = number_within_groups(
-        batch.select("request_id", "client_ip", "requested_at", minute.alias("minute_start")),
-        ["client_ip", "minute_start"], ["requested_at", "request_id"],
-        F.date_trunc("second", F.col("requested_at")), out="_local_rate",
-    ).join(rate_state, ["client_ip", "minute_start"], "left").select(
-        "request_id",
-        ((F.col("_local_rate") + F.coalesce("n_seen", F.lit(0))) > settings.rate_limit_per_minute)
-        .alias("is_rate_limited"))
-    base = (batch.select("request_id", "requested_at").join(plans, "request_id")
-            .join(valid, "request_id").join(rated, "request_id")
-            .withColumn("month", C.month_key("requested_at")))
-    pre = (F.when(~F.col("authorised"), F.lit(401)).when(~F.col("is_valid"), F.lit(422))
-           .when(F.col("is_rate_limited"), F.lit(429)))
-    base = base.withColumn("_pre", pre)
-    metered = base.where(F.col("_pre").isNull() & ~F.col("is_demo"))
-    others = base.where(F.col("_pre").isNotNull() | F.col("is_demo")).withColumn("_n", F.lit(None).cast("long"))
-    numbered = number_within_groups(
-        metered, ["key_hash", "month"], ["requested_at", "request_id"],
-        F.date_trunc("hour", F.col("requested_at")), out="_local_quota",
-    ).join(quota_state, ["key_hash", "month"], "left").select(
-        *metered.columns, (F.col("_local_quota") + F.coalesce("n_metered", F.lit(0))).alias("_n"))
-    allrows = numbered.unionByName(others)
-    over = F.col("_n") > usage.plan_limit(F.col("plan"), settings)
-    status = F.coalesce(F.col("_pre"), F.when(over, F.lit(429)).otherwise(F.lit(200)))
-    reason = (F.when(F.col("_pre") == 401, F.lit("unauthorised")).when(F.col("_pre") == 422, F.lit("invalid"))
-              .when(F.col("_pre") == 429, F.lit("rate")).when(over, F.lit("quota")))
-    return allrows.select(
-        "request_id", "key_hash", "plan", "is_demo", "authorised", "month", "requested_at",
-        status.cast("int").alias("status"), reason.alias("reason"))
+    rated = usage.number_in_minute(usage.admission_inputs(batch, api_keys, settings), "_local_rate")
+    n_seen = F.col("_local_rate") + F.coalesce("n_seen", F.lit(0))
+    rows = rated.join(rate_state, ["client_ip", "minute_start"], "left").select(
+        "request_id", "requested_at", "key_hash", "plan", "is_demo", "authorised", "month",
+        usage.early_refusal(n_seen > settings.rate_limit_per_minute).alias("_early"))
+    numbered = usage.number_metered(rows, "_local_quota").join(quota_state, ["key_hash", "month"], "left")
+    counted = numbered.select(*rows.columns, (F.col("_local_quota") + F.coalesce("n_metered", F.lit(0))).alias("_n"))
+    return usage.decide(rows, counted, settings)
 
 
 def next_state(batch: DataFrame, admitted: DataFrame, rate_state: DataFrame,
@@ -110,6 +82,7 @@ def valuate_request_stream(requests: DataFrame, api_keys: DataFrame, out_dir: st
     from woonwaarde.plans.serving import ServingTables
 
     out = out_dir.rstrip("/")
+    written: list[int] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -127,6 +100,12 @@ def valuate_request_stream(requests: DataFrame, api_keys: DataFrame, out_dir: st
         quota.write.mode("overwrite").parquet(f"{out}/state/quota/batch_id={batch_id}")
         admitted.unpersist()
         batch.unpersist()
+        # A repeated batch needs the snapshot before it; older ones that this run wrote can go.
+        written.append(batch_id)
+        while len(written) > 2:
+            old = written.pop(0)
+            for name in ("rate", "quota"):
+                remove_own_folder(spark, f"{out}/state/{name}/batch_id={old}")
 
     writer = requests.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/_checkpoint")
     writer = writer.trigger(availableNow=True) if bounded else writer.trigger(processingTime="10 seconds")
