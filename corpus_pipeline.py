@@ -19,37 +19,33 @@ from woonwaarde.sources.tables import new_run_dir, read_table
 TOXIC_SCORE = 0.7
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` is in `ids`; rows without an id stay if `ids` has a null."""
-    return docs.join(ids.select(F.col("doc_id").alias("_id")).distinct(), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-
-
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that the fixed bounds or the learned rules reject."""
-    judged = quality_rules.judge(docs, read_table(spark, data_dir, "labels"))
-    return _only(docs, judged.where("kept"))
+    judged = quality_rules.judge(docs, read_table(spark, data_dir, "labels"), carry=True)
+    return judged.where("kept").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents with a toxicity score of `TOXIC_SCORE` or more."""
-    scored = toxicity.score_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return _only(docs, scored.where(F.col("score") < TOXIC_SCORE))
+    scored = toxicity.score_toxicity(docs, read_table(spark, data_dir, "labels"), carry=True)
+    return scored.where(F.col("score") < TOXIC_SCORE).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate class."""
     classes = similarity_join.near_duplicates(docs)
-    return _only(docs, classes.where(F.col("component_id").eqNullSafe(F.col("doc_id"))))
+    first = classes.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds too; `n_chars` follows the text that stays."""
-    kept = repeated_text.remove_repeats(docs).select(F.col("doc_id").alias("_id"), F.col("kept"))
+    rows = repeated_text.remove_repeats(docs.withColumn("_has_text", F.col("text").isNotNull()), carry=True)
     raw = F.col("kept").cast("string")
     # A cut may part the bytes of a character, whose rest is then left out.
-    text = F.when(F.col("text").isNotNull(), F.when(F.is_valid_utf8(raw), raw).otherwise(F.replace(F.make_valid_utf8(raw), F.lit("\ufffd"), F.lit(""))))
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    text = F.when(F.col("document._has_text"), F.when(F.is_valid_utf8(raw), raw).otherwise(F.replace(F.make_valid_utf8(raw), F.lit("\ufffd"), F.lit(""))))
+    found = rows.select("document.*", text.alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -166,14 +166,16 @@ def kept(rules: list[Rule]) -> Column:
     return verdict.otherwise(True)
 
 
-def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def judge(documents: DataFrame, labels: DataFrame, carry: bool = False) -> DataFrame:
     """Statistics, `base_failed` and `kept` for every row of `documents`, with rules learned from `labels`.
 
     `labels` has `doc_id` and `quality`. Texts are read once: their statistics are
-    written to the shared folder, joined with the labels and then judged.
+    written to the shared folder, joined with the labels and then judged. With
+    `carry` the column `document` holds the whole row, so that it can be filtered without a join.
     """
     path = new_run_dir(documents.sparkSession, "text-statistics")
-    text_statistics(documents.select("doc_id", "text")).drop("text").write.parquet(path)
+    whole = [F.struct(*(documents[c] for c in documents.columns)).alias("document")] if carry else []
+    text_statistics(documents.select("doc_id", "text", *whole)).drop("text").write.parquet(path)
     statistics = documents.sparkSession.read.parquet(path)
     return statistics.withColumns({"base_failed": base_failed(), "kept": kept(learn_rules(_labelled(statistics, labels)))})
 

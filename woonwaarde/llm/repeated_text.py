@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from woonwaarde.llm.batches import flat_list, list_array, ranges, slices
 from woonwaarde.llm.hashing import byte_codes, text_bytes
@@ -203,7 +204,7 @@ def _gathered(parts: list[tuple[np.ndarray, ...]], n: int) -> tuple[np.ndarray,
     return tuple(np.concatenate([np.zeros(0, np.int64), *(p[k] for p in parts)]) for k in range(n))
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, carry: bool = False) -> DataFrame:
     """Cut from each text every byte of a 50-byte string that also starts in a document with a smaller `doc_id`.
 
     Needs a unique long `doc_id` and a `text`; other columns are ignored. Returns
@@ -211,11 +212,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     `kept` (binary, the remaining UTF-8 bytes in order) for every document. A null
     text counts as empty; a text under 50 bytes is kept; a document with a null
     `doc_id` comes after all others. Strings are compared in the input texts, and
-    repeats inside one document stay.
+    repeats inside one document stay. With `carry` the column `document` holds the
+    other columns of each row, so that they need no join.
     """
+    others = [documents[c] for c in documents.columns if c != "text"] if carry else []
+    whole = [F.struct(*others).alias("document")] if carry else []
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_units, n_buckets = total // UNIT_BYTES + 1, total // BUCKET_BYTES + 1
-    units = documents.select(F.expr(f"cast(pmod(xxhash64(doc_id), {n_units}) as int)").alias("unit"), "doc_id", "text")
+    units = documents.select(F.expr(f"cast(pmod(xxhash64(doc_id), {n_units}) as int)").alias("unit"), "doc_id", "text", *whole)
 
     def report_runs(rows: pa.Table) -> pa.Table:
         run, doc, anchor = _earliest(*_gathered([_earliest(p.run, p.doc, p.anchor) for p in _pieces(rows)], 3))
@@ -255,7 +259,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 n_spans.append(int(np.count_nonzero(opens[low:high])) + bool(n and mine[0] and not opens[low]))
                 kept.append((p.data[low:high][~mine] if n else p.data[low:high]).tobytes())
         return pa.table({"doc_id": rows["doc_id"], "n_bytes": pa.compute.fill_null(pa.compute.binary_length(rows["text"]), 0).cast(pa.int64()),
-                         "n_removed": pa.array(n_removed, pa.int64()), "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
+                         "n_removed": pa.array(n_removed, pa.int64()), "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary()),
+                         **({"document": rows["document"]} if carry else {})})
 
     def again(df: DataFrame) -> DataFrame:
         return df.toDF(*df.columns)
@@ -266,5 +271,6 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         .groupBy("bucket").applyInArrow(_meet_strings, _ANSWER)
     )
     answers = again(runs).unionByName(strings)
-    return again(units).groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    result = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    result = T.StructType(result.fields + [f for f in units.schema.fields if f.name == "document"])
+    return again(units).groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(cut, result)

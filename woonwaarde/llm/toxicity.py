@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from woonwaarde.llm.batches import flat_list, list_array, ranges, slices
 from woonwaarde.llm.hashing import text_bytes
@@ -96,8 +97,17 @@ def choose_terms(examples: DataFrame) -> np.ndarray:
     return np.sort(np.array([row["term"] for row in chosen.select("term").collect()], np.int64))
 
 
+def _with_fields(documents: DataFrame, fields: str) -> T.StructType:
+    """`fields`, and `document` if the rows carry it."""
+    return T.StructType(T.StructType.fromDDL(fields).fields + [f for f in documents.schema.fields if f.name == "document"])
+
+
 def term_counts(documents: DataFrame, terms: np.ndarray) -> DataFrame:
-    """`doc_id`, the numbers of the chosen terms that each text holds (`terms`, ascending) and how often (`counts`)."""
+    """`doc_id`, the numbers of the chosen terms that each text holds (`terms`, ascending) and how often (`counts`).
+
+    A column `document` is passed on.
+    """
+    carried = [c for c in documents.columns if c == "document"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -107,10 +117,10 @@ def term_counts(documents: DataFrame, terms: np.ndarray) -> DataFrame:
             cells, counts = np.unique(text[known] * max(1, len(terms)) + place[known], return_counts=True)
             rows, numbers = np.divmod(cells, max(1, len(terms)))
             sizes = np.bincount(rows, minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), list_array(numbers.astype(np.int32), sizes), list_array(counts.astype(np.int32), sizes)],
-                                             ["doc_id", "terms", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), list_array(numbers.astype(np.int32), sizes), list_array(counts.astype(np.int32), sizes), *map(batch.column, carried)],
+                                             ["doc_id", "terms", "counts", *carried])
 
-    return documents.select("doc_id", "text").mapInArrow(work, "doc_id long, terms array<int>, counts array<int>")
+    return documents.select("doc_id", "text", *carried).mapInArrow(work, _with_fields(documents, "doc_id long, terms array<int>, counts array<int>"))
 
 
 class ExampleIndex:
@@ -181,14 +191,15 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, carry: bool = False) -> DataFrame:
     """Score each text from 0 to 1: `doc_id`, `score`, and as evidence `terms`, `neighbours` (example ids) and `similarities`.
 
     `labels` has `doc_id` and `toxic` (0 or 1); held-out and null labels are
     ignored. Up to `MAX_EXAMPLES` labelled texts serve as examples; term frequencies
     count all documents. A null or empty text, or one without any chosen term, gets
     the share of toxic texts among such examples. Without toxic or without clean
-    examples every score is 0. Repeated rows keep a row each.
+    examples every score is 0. Repeated rows keep a row each. With `carry` the column
+    `document` holds the whole row, so that it can be filtered without a join.
     """
     spark = documents.sparkSession
     sample = labels.where(~held_out() & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -199,12 +210,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     terms = choose_terms(documents.select("doc_id", "text").join(sample, "doc_id"))
 
     path = new_run_dir(spark, "term-counts")
-    term_counts(documents, terms).write.parquet(path)
+    whole = [F.struct(*(documents[c] for c in documents.columns)).alias("document")] if carry else []
+    term_counts(documents.select("doc_id", "text", *whole), terms).write.parquet(path)
     vectors = spark.read.parquet(path)
     held = {row["term"]: row["n"] for row in vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
     n_documents = vectors.count()
     idf = np.array([np.log((1 + n_documents) / (1 + held.get(k, 0))) + 1 for k in range(len(terms))])
-    examples = vectors.join(sample, "doc_id")
+    examples = vectors.select("doc_id", "terms", "counts").join(sample, "doc_id")
     plain = examples.where(F.size("terms") == 0).agg(F.avg("toxic")).first()[0] or 0.0
     rows = examples.where(F.size("terms") > 0).dropDuplicates(["doc_id"]).collect()
     packed = (np.array([r["doc_id"] for r in rows], np.int64), np.array([r["toxic"] for r in rows], np.int64),
@@ -213,13 +225,14 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ExampleIndex(*shared.value)
+        carried = ["document"] if carry else []
         for batch in batches:
             (numbers, sizes), (counts, _) = flat_list(batch.column("terms")), flat_list(batch.column("counts"))
             ends = np.cumsum(sizes)
             found = [index.vote(numbers[b - n : b], counts[b - n : b]) for b, n in zip(ends, sizes, strict=True)]
             named = [[term_text(terms[k]) for k in numbers[b - n : b]] for b, n in zip(ends, sizes, strict=True)]
             columns = [batch.column("doc_id"), pa.array([f[0] for f in found], pa.float64()), pa.array(named, pa.list_(pa.string())),
-                       pa.array([f[1] for f in found], pa.list_(pa.int64())), pa.array([f[2] for f in found], pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "terms", "neighbours", "similarities"])
+                       pa.array([f[1] for f in found], pa.list_(pa.int64())), pa.array([f[2] for f in found], pa.list_(pa.float64())), *map(batch.column, carried)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "terms", "neighbours", "similarities", *carried])
 
-    return vectors.mapInArrow(work, "doc_id long, score double, terms array<string>, neighbours array<long>, similarities array<double>")
+    return vectors.mapInArrow(work, _with_fields(vectors, "doc_id long, score double, terms array<string>, neighbours array<long>, similarities array<double>"))
