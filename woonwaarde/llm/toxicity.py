@@ -199,7 +199,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, carry: bool = False)
     count all documents. A null or empty text, or one without any chosen term, gets
     the share of toxic texts among such examples. Without toxic or without clean
     examples every score is 0. Repeated rows keep a row each. With `carry` the column
-    `document` holds the whole row, so that it can be filtered without a join.
+    `document` holds the whole row, so that it can be filtered without a join; its
+    terms are then counted once more beside it, and no text is stored or shuffled.
     """
     spark = documents.sparkSession
     sample = labels.where(~held_out() & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -210,8 +211,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, carry: bool = False)
     terms = choose_terms(documents.select("doc_id", "text").join(sample, "doc_id"))
 
     path = new_run_dir(spark, "term-counts")
-    whole = [F.struct(*(documents[c] for c in documents.columns)).alias("document")] if carry else []
-    term_counts(documents.select("doc_id", "text", *whole), terms).write.parquet(path)
+    term_counts(documents.select("doc_id", "text"), terms).write.parquet(path)
     vectors = spark.read.parquet(path)
     held = {row["term"]: row["n"] for row in vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
     n_documents = vectors.count()
@@ -235,4 +235,6 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, carry: bool = False)
                        pa.array([f[1] for f in found], pa.list_(pa.int64())), pa.array([f[2] for f in found], pa.list_(pa.float64())), *map(batch.column, carried)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "terms", "neighbours", "similarities", *carried])
 
+    if carry:
+        vectors = term_counts(documents.select("doc_id", "text", F.struct(*(documents[c] for c in documents.columns)).alias("document")), terms)
     return vectors.mapInArrow(work, _with_fields(vectors, "doc_id long, score double, terms array<string>, neighbours array<long>, similarities array<double>"))
