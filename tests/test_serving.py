@@ -92,3 +92,11 @@ def test_numbering_matches_plain_window(spark):
     got = number_within_groups(df, ["g"], ["t", "id"], (F.col("t") / 10).cast("long"))
     want = df.withColumn("n_in_group", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_backtest_reads_csv_files_without_the_year(spark, tmp_path):
+    from woonwaarde.plans import serving
+    (tmp_path / "sales.csv").write_text("postcode,huisnummer,oppervlakte_m2,energielabel,sale_price,sale_date\n"
+                                        "3011AA,4,85.0,B,300000,2024-02-01 00:00:00\n3011AA,0,85.0,B,300000,2024-02-01 00:00:00\n")
+    row, = serving.backtest_files(spark, [str(tmp_path / "sales.csv")]).collect()
+    assert (row.huisnummer, row.bouwjaar, row.absolute_error) == (4, None, abs(300000 - row.avm_prediction))
