@@ -27,6 +27,17 @@ def test_scores_rank_held_out_insults_first(spark):
     assert toxicity.score_toxicity(docs.limit(0), marks).count() == 0
 
 
+def test_insults_that_begin_like_clean_words_are_found(spark):
+    # Insults and other words are made up; all begin alike, and each text has another mix of them.
+    rng = np.random.default_rng(8)
+    clean, insults = [f"weather{a}{b}" for a in "abcdefgh" for b in ("lo", "mi", "ru", "ta")], ["weatherglum", "weathersnark", "weatherblight"]
+    rows = [(k, " ".join([*rng.choice(clean, 30), *(rng.choice(insults, 2) if k % 5 == 0 else [])]), "own") for k in range(600)]
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(600)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(spark.createDataFrame(rows, SCHEMA), labels).collect()
+    assert all((r["score"] >= 0.7) == (r["doc_id"] % 5 == 0) for r in found)
+    assert set(next(r for r in found if r["doc_id"] == 0)["terms"]) <= set(insults) | {i[:7] for i in insults}
+
+
 def test_index_finds_the_exact_nearest():
     rng = np.random.default_rng(1)
     terms = [np.sort(rng.choice(40, rng.integers(1, 9), replace=False)).astype(np.int32) for _ in range(500)]

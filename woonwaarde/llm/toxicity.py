@@ -1,18 +1,19 @@
 """Toxicity scores from the nearest labelled examples.
 
-Terms are the beginnings of words, 4 to 7 bytes long, so that an insult is met in
-all its forms. From labelled texts come the terms that toxic texts hold far more
-often than others. Texts are compared by the exact cosine of their TF-IDF vectors
-over these terms, and the nearest examples vote with their similarity as weight.
-
-The examples lie in an inverted index whose postings are cut into blocks, each
-with its largest weight per term. A search opens blocks from the highest possible
-similarity down and stops when no closed block can hold a nearer example.
+Terms are all words of the labelled texts and, so that a word is also met in other
+forms, the beginnings of longer words. Texts are compared by the exact cosine of their
+TF-IDF vectors over these terms. A term weighs more the more it tells about the label,
+else the few insults of a long text would count for nothing beside its other words.
+The nearest examples vote with their similarity as weight.
+
+Similarities to all examples are summed up from an inverted index; terms that many
+examples hold lie in a matrix instead, which is multiplied for many texts at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,170 +21,180 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from woonwaarde.llm.batches import flat_list, list_array, ranges, slices
-from woonwaarde.llm.hashing import text_bytes
+from woonwaarde.llm.batches import flat_list, list_array, slices
+from woonwaarde.llm.hashing import hash_words, text_bytes, word_places
 from woonwaarde.sources.tables import new_run_dir
 
 #: Labelled texts that examples and terms are taken from, at most; those with the smallest hash of `doc_id`.
 MAX_EXAMPLES = 20_000
-#: Terms that vectors are made of, at most, and what each needs: texts in the sample that hold it, and times as often in toxic texts.
-MAX_TERMS, MIN_TEXTS, MIN_LIFT = 4_000, 4, 15.0
-#: Examples in a block of the index.
-BLOCK = 64
+#: Bytes of the beginnings that are terms beside the whole word.
+BEGINNINGS = (5, 7)
+#: What a term weighs that tells nothing about the label, and texts with the usual share of toxic ones that are counted to each term's own.
+LEAST_WEIGHT, USUAL_TEXTS = 0.1, 2
+#: Terms named as evidence: toxic examples that hold them, at least, and times as often as clean ones.
+MIN_TEXTS, MIN_LIFT = 4, 15.0
+#: Share of the examples from which a term's weights lie in the matrix, and texts compared at once.
+COMMON, TOGETHER = 0.1, 64
 #: Votes counted, and the weight of the share of toxic texts among all examples beside them.
 NEIGHBOURS, PRIOR_WEIGHT = 15, 0.5
 
-_LENGTHS = (4, 5, 6, 7)
 
-
-def _word_bytes() -> np.ndarray:
-    """Lower-case byte by byte; 0 for ASCII other than letters, which separates words."""
-    table = np.arange(256, dtype=np.uint8)
-    table[:128] = 0
-    table[97:123] = table[65:91] = np.arange(97, 123)
+@cache
+def _between() -> np.ndarray:
+    """ASCII other than letters separates words."""
+    table = np.zeros(256, bool)
+    table[:128] = [not chr(b).isalpha() for b in range(128)]
     return table
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every term of every text, and the number of the text that it is in."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, and of every term in them its hash, the number of its text, and where it begins and ends."""
     data, starts = text_bytes(texts)
-    folded = np.concatenate([_word_bytes()[data], np.zeros(8, np.uint8)])
-    letter = folded[: len(data)] > 0
-    first = letter.copy()
-    first[1:] &= ~letter[:-1]
-    inner = starts[:-1][starts[:-1] < starts[1:]]
-    first[inner] = letter[inner]
-    at = np.flatnonzero(first)
-    # A word at the end of a text may not run on into the next text.
-    text = np.searchsorted(starts, at, "right") - 1
-    room = starts[text + 1] - at
-    found, texts_of = [], []
-    value = np.zeros(len(at), np.int64)
-    for k in range(max(_LENGTHS)):
-        alive = (folded[at + k] > 0) & (room > k)
-        at, text, room, value = at[alive], text[alive], room[alive], value[alive] << 8 | folded[at[alive] + k]
-        if k + 1 in _LENGTHS:
-            found.append(value), texts_of.append(text)
-    return np.concatenate(found), np.concatenate(texts_of)
-
-
-def term_text(term: int) -> str:
-    """The beginning of a word that a term stands for."""
-    return int(term).to_bytes(8, "big").lstrip(b"\0").decode(errors="replace")
-
-
-def choose_terms(examples: DataFrame) -> np.ndarray:
-    """Sorted terms that toxic texts hold more often than others; `examples` has `text` and `toxic` (0 or 1)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    begins, ends = word_places(data, starts, _between())
+    text = np.searchsorted(starts, begins, "right") - 1
+    found = [(hash_words(data, begins, ends), text, begins, ends)]
+    for size in BEGINNINGS:
+        longer = ends - begins > size
+        first = begins[longer]
+        found.append((hash_words(data, first, first + size) + np.uint64(size), text[longer], first, first + size))
+    terms, text, begins, ends = (np.concatenate(part) for part in zip(*found, strict=True))
+    return data, terms.view(np.int64), text, begins, ends
+
+
+def example_terms(examples: DataFrame) -> DataFrame:
+    """`doc_id`, `toxic`, and the hashes (`terms`) and `counts` of all terms of each text."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            terms, text = _terms(batch.column("text"))
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
-            order = np.lexsort((text, terms))
+            _, terms, text, _, _ = _terms(batch.column("text"))
+            order = np.lexsort((terms, text))
             terms, text = terms[order], text[order]
             new = np.ones(len(terms), bool)
             new[1:] = (terms[1:] != terms[:-1]) | (text[1:] != text[:-1])
-            names, place = np.unique(terms[new], return_inverse=True)
-            held = np.bincount(place, minlength=len(names))
-            bad = np.bincount(place, toxic[text[new]], len(names)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(held), pa.array(bad)], ["term", "n", "n_toxic"])
+            first = np.flatnonzero(new)
+            sizes, counts = np.bincount(text[first], minlength=batch.num_rows), np.diff(np.append(first, len(terms)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), list_array(terms[first], sizes), list_array(counts.astype(np.int32), sizes)],
+                                             ["doc_id", "toxic", "terms", "counts"])
 
-    total = examples.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
-    if not total["toxic"] or not total["clean"]:
-        return np.zeros(0, np.int64)
-    counts = examples.select("text", "toxic").mapInArrow(count, "term long, n long, n_toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    lift = ((F.col("n_toxic") + 0.5) / total["toxic"]) / ((F.col("n") - F.col("n_toxic") + 0.5) / total["clean"])
-    chosen = counts.where((F.col("n_toxic") >= MIN_TEXTS) & (lift >= MIN_LIFT)).orderBy((F.col("n_toxic") * F.log(lift)).desc(), "term").limit(MAX_TERMS)
-    return np.sort(np.array([row["term"] for row in chosen.select("term").collect()], np.int64))
+    return examples.select("doc_id", "toxic", "text").mapInArrow(work, "doc_id long, toxic int, terms array<long>, counts array<int>")
 
 
-def _with_fields(documents: DataFrame, fields: str) -> T.StructType:
-    """`fields`, and `document` if the rows carry it."""
-    return T.StructType(T.StructType.fromDDL(fields).fields + [f for f in documents.schema.fields if f.name == "document"])
+def known_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each text's terms that are in the sorted `vocabulary`.
 
+    Returns the number of the text, the place in the vocabulary and the count of each,
+    the number of terms per text, and the texts' bytes with one place of each term.
+    """
+    data, terms, text, begins, ends = _terms(texts)
+    names, where = np.unique(terms, return_inverse=True)
+    place = np.minimum(np.searchsorted(vocabulary, names), len(vocabulary) - 1)
+    place = np.where(vocabulary[place] == names, place, -1)[where]
+    known = np.flatnonzero(place >= 0)
+    cells, first, counts = np.unique(text[known] * len(vocabulary) + place[known], return_index=True, return_counts=True)
+    rows, numbers = np.divmod(cells, len(vocabulary))
+    return rows, numbers, counts, np.bincount(rows, minlength=len(texts)), (data, begins[known[first]], ends[known[first]])
 
-def term_counts(documents: DataFrame, terms: np.ndarray) -> DataFrame:
-    """`doc_id`, the numbers of the chosen terms that each text holds (`terms`, ascending) and how often (`counts`).
 
-    A column `document` is passed on.
-    """
-    carried = [c for c in documents.columns if c == "document"]
+def count_texts(documents: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many texts each term is, and the number of all texts."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(len(shared.value) + 1, np.int64)
         for batch in slices(batches, "text"):
-            found, text = _terms(batch.column("text"))
-            place = np.minimum(np.searchsorted(terms, found), max(0, len(terms) - 1))
-            known = terms[place] == found if len(terms) else np.zeros(len(found), bool)
-            cells, counts = np.unique(text[known] * max(1, len(terms)) + place[known], return_counts=True)
-            rows, numbers = np.divmod(cells, max(1, len(terms)))
-            sizes = np.bincount(rows, minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), list_array(numbers.astype(np.int32), sizes), list_array(counts.astype(np.int32), sizes), *map(batch.column, carried)],
-                                             ["doc_id", "terms", "counts", *carried])
+            held[:-1] += np.bincount(known_terms(batch.column("text"), shared.value)[1], minlength=len(held) - 1)
+            held[-1] += batch.num_rows
+        some = np.flatnonzero(held)
+        for k in range(0, len(some), 1 << 16):
+            part = some[k : k + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(held[part])], ["term", "n"])
+
+    counts = documents.select("text").mapInArrow(work, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    shared.destroy()
+    held = np.zeros(len(vocabulary) + 1, np.int64)
+    held[counts["term"].to_numpy()] = counts["n"].to_numpy()
+    return held[:-1], int(held[-1])
+
 
-    return documents.select("doc_id", "text", *carried).mapInArrow(work, _with_fields(documents, "doc_id long, terms array<int>, counts array<int>"))
+def label_weights(n: np.ndarray, n_toxic: np.ndarray, share: float) -> np.ndarray:
+    """How much a term tells about the label: the divergence of its texts' share of toxic ones from the usual `share`."""
+    own = (n_toxic + USUAL_TEXTS * share) / (n + USUAL_TEXTS)
+    return LEAST_WEIGHT + own * np.log(own / share) + (1 - own) * np.log((1 - own) / (1 - share))
 
 
 class ExampleIndex:
-    """Labelled TF-IDF vectors in an inverted index with the largest weight of each term in each block of examples."""
-
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], idf: np.ndarray, prior: float) -> None:
-        self.idf, self.prior, self.known = idf, prior, {}
-        # Examples that share their rarest term lie together, which keeps most blocks free of most terms.
-        order = sorted(range(len(ids)), key=lambda i: (int(terms[i][np.argmax(idf[terms[i]])]), int(ids[i])))
-        self.ids, self.toxic = ids[order], toxic[order]
-        rows = [(terms[i], self.weights(terms[i], counts[i])) for i in order]
-        term = np.concatenate([np.zeros(0, np.int32), *(t for t, _ in rows)]).astype(np.int64)
-        weight = np.concatenate([np.zeros(0), *(w for _, w in rows)])
-        example = np.repeat(np.arange(len(rows)), [len(t) for t, _ in rows])
-        by_term = np.lexsort((example, term))
-        self.example, self.weight, term = example[by_term], weight[by_term], term[by_term]
-        # One posting list per block and term, in the order of terms and then blocks.
-        new = np.ones(len(term), bool)
-        new[1:] = (term[1:] != term[:-1]) | (self.example[1:] // BLOCK != self.example[:-1] // BLOCK)
-        self.start = np.append(np.flatnonzero(new), len(term))
-        self.block = self.example[self.start[:-1]] // BLOCK
-        self.most = np.maximum.reduceat(self.weight, self.start[:-1]) if len(term) else np.zeros(0)
-        self.lists = np.searchsorted(term[self.start[:-1]], np.arange(len(idf) + 1))
+    """Labelled vectors, by term: in a matrix for common terms, else in posting lists.
+
+    It travels as numbers of examples and counts in small integers; the weights are worked out where they are first used.
+    """
+
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], weight: np.ndarray, prior: float) -> None:
+        self.ids, self.toxic, self.weight, self.prior = ids, toxic, weight, prior
+        term, count = np.concatenate([np.zeros(0, np.int32), *terms]), np.concatenate([np.zeros(0, np.int32), *counts])
+        self.held = np.bincount(term, minlength=len(weight)).astype(np.int32)
+        order = np.argsort(term, kind="stable")
+        del term
+        self.count = count.astype(np.min_scalar_type(count.max(initial=0)))[order]
+        self.example = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), [len(t) for t in terms])[order]
+
+    @cached_property
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each term's row in the matrix or -1, the matrix, and where each term's posting list starts, with the lists' examples and weights."""
+        values = (1 + np.log(self.count, dtype=np.float64)) * np.repeat(self.weight, self.held)
+        values /= np.sqrt(np.bincount(self.example, values * values, len(self.ids)))[self.example]
+        common = self.held > COMMON * len(self.ids)
+        row, in_matrix = np.where(common, np.cumsum(common) - 1, -1), np.repeat(common, self.held)
+        matrix = np.zeros((np.count_nonzero(common), len(self.ids)))
+        matrix[np.repeat(row[common], self.held[common]), self.example[in_matrix]] = values[in_matrix]
+        start = np.concatenate([[0], np.cumsum(np.where(common, 0, self.held))])
+        return row, matrix, start, self.example[~in_matrix], values[~in_matrix]
+
+    def unit(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The weights of texts with `sizes` terms each, as vectors of length 1."""
+        values = (1 + np.log(counts)) * self.weight[terms]
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        values /= np.sqrt(np.bincount(text, values * values, len(sizes)))[text]
+        return values
 
     def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        found = (1 + np.log(counts)) * self.idf[terms]
-        return found / np.sqrt((found * found).sum())
+        return self.unit(terms, counts, np.array([len(terms)]))
+
+    def similarities(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Cosine of each text (row) with each example."""
+        rows, matrix, start, example, weight = self.parts
+        values, row = self.unit(terms, counts, sizes), rows[terms]
+        text, common = np.repeat(np.arange(len(sizes)), sizes), row >= 0
+        dense = np.zeros((len(sizes), len(matrix)))
+        dense[text[common], row[common]] = values[common]
+        found = dense @ matrix
+        text, terms, values = text[~common], terms[~common], values[~common]
+        n, bounds = start[terms + 1] - start[terms], np.searchsorted(text, np.arange(len(sizes) + 1))
+        lists = list(map(slice, start[terms].tolist(), start[terms + 1].tolist()))
+        for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            if a < b:
+                products = np.repeat(values[a:b], n[a:b]) * np.concatenate([weight[x] for x in lists[a:b]])
+                found[k] += np.bincount(np.concatenate([example[x] for x in lists[a:b]]), products, len(self.ids))
+        return found
+
+    def largest(self, similar: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The `k` examples with the largest cosine above 0 and these cosines; ties go to the example stored first."""
+        least = np.partition(similar, -k)[-k] if len(similar) > k else 0.0
+        near = np.flatnonzero((similar >= least - 1e-12) & (similar > 0))
+        near = near[np.lexsort((near, -np.round(similar[near], 12)))[:k]]
+        return near, similar[near]
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` examples with the largest cosine above 0 and these cosines; ties go to the example stored first."""
-        query = self.weights(terms, counts)
-        sizes = self.lists[terms + 1] - self.lists[terms]
-        lists, factor = ranges(self.lists[terms], sizes), np.repeat(query, sizes)
-        blocks, place = np.unique(self.block[lists], return_inverse=True)
-        bound = np.bincount(place, factor * self.most[lists], len(blocks))
-        order = np.argsort(-bound, kind="stable")
-        by_block = np.argsort(place, kind="stable")
-        first = np.searchsorted(place[by_block], np.arange(len(blocks) + 1))
-        best, near, done, step = np.zeros(0), np.zeros(0, np.int64), 0, 4
-        while done < len(order) and (len(best) < k or bound[order[done]] >= best[-1] - 1e-12):
-            opened = order[done : done + step]
-            own = by_block[ranges(first[opened], first[opened + 1] - first[opened])]
-            n = self.start[lists[own] + 1] - self.start[lists[own]]
-            postings = ranges(self.start[lists[own]], n)
-            examples, at = np.unique(self.example[postings], return_inverse=True)
-            similar = np.bincount(at, np.repeat(factor[own], n) * self.weight[postings], len(examples))
-            best, near = np.concatenate([best, similar]), np.concatenate([near, examples])
-            top = np.lexsort((near, -np.round(best, 12)))[:k]
-            best, near, done, step = best[top], near[top], done + step, step * 2
-        return near, best
-
-    def vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int], list[float]]:
-        """Share of toxic examples among the nearest, weighted by similarity, with their ids and similarities."""
-        if not len(terms):
-            return self.prior, [], []
-        key = terms.tobytes() + counts.tobytes()
-        if key not in self.known:
-            if len(self.known) > 100_000:
-                self.known.clear()
-            near, similar = self.nearest(terms, counts, NEIGHBOURS)
-            score = (float((similar * self.toxic[near]).sum()) + PRIOR_WEIGHT * self.prior) / (float(similar.sum()) + PRIOR_WEIGHT)
-            self.known[key] = min(1.0, max(0.0, score)), self.ids[near].tolist(), np.minimum(similar, 1).tolist()
-        return self.known[key]
+        return self.largest(self.similarities(terms, counts, np.array([len(terms)]))[0], k)
+
+    def votes(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[float, list[int], list[float]]]:
+        """For each text the share of toxic examples among the nearest, weighted by similarity, with their ids and similarities."""
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        for k in range(0, len(sizes), TOGETHER):
+            part = slice(ends[k], ends[min(k + TOGETHER, len(sizes))])
+            for row in self.similarities(terms[part], counts[part], sizes[k : k + TOGETHER]):
+                near, similar = self.largest(row, NEIGHBOURS)
+                score = (float((similar * self.toxic[near]).sum()) + PRIOR_WEIGHT * self.prior) / (float(similar.sum()) + PRIOR_WEIGHT)
+                yield min(1.0, max(0.0, score)), self.ids[near].tolist(), np.minimum(similar, 1).tolist()
 
 
 def held_out() -> Column:
@@ -191,50 +202,62 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
+def learn(documents: DataFrame, sample: DataFrame) -> tuple[np.ndarray, np.ndarray, ExampleIndex] | None:
+    """The sorted vocabulary, which of its terms are evidence, and the index; None without toxic or without clean examples."""
+    found = example_terms(documents.select("doc_id", "text").join(sample, "doc_id")).toArrow()
+    first = np.unique(found["doc_id"].to_numpy(), return_index=True)[1]
+    if len(first) < found.num_rows:
+        found = found.take(np.sort(first))
+    ids, toxic = found["doc_id"].to_numpy(), found["toxic"].to_numpy().astype(np.int64)
+    (terms, sizes), (counts, _) = flat_list(found["terms"]), flat_list(found["counts"])
+    del found
+    if not len(terms) or toxic.all() or not toxic.any():
+        return None
+    vocabulary = np.unique(terms)
+    numbers = np.searchsorted(vocabulary, terms).astype(np.int32)
+    del terms
+    n, n_toxic = np.bincount(numbers), np.bincount(numbers, np.repeat(toxic, sizes))
+    lift = ((n_toxic + 0.5) / toxic.sum()) / ((n - n_toxic + 0.5) / (1 - toxic).sum())
+    held, n_documents = count_texts(documents, vocabulary)
+    weight = (np.log((1 + n_documents) / (1 + held)) + 1) * label_weights(n, n_toxic, toxic.mean())
+    cuts = np.cumsum(sizes)[:-1]
+    return vocabulary, (n_toxic >= MIN_TEXTS) & (lift >= MIN_LIFT), ExampleIndex(ids, toxic, np.split(numbers, cuts), np.split(counts, cuts), weight, float(toxic.mean()))
+
+
 def score_toxicity(documents: DataFrame, labels: DataFrame, carry: bool = False) -> DataFrame:
     """Score each text from 0 to 1: `doc_id`, `score`, and as evidence `terms`, `neighbours` (example ids) and `similarities`.
 
     `labels` has `doc_id` and `toxic` (0 or 1); held-out and null labels are
     ignored. Up to `MAX_EXAMPLES` labelled texts serve as examples; term frequencies
-    count all documents. A null or empty text, or one without any chosen term, gets
-    the share of toxic texts among such examples. Without toxic or without clean
+    count all documents. `terms` are those of the text that toxic examples hold far more
+    often. A null or empty text, or one without any term of the examples, gets
+    the share of toxic texts among the examples. Without toxic or without clean
     examples every score is 0. Repeated rows keep a row each. With `carry` the column
-    `document` holds the whole row, so that it can be filtered without a join; its
-    terms are then counted once more beside it, and no text is stored or shuffled.
+    `document` holds the whole row, so that it can be filtered without a join.
+    No text is stored or shuffled.
     """
     spark = documents.sparkSession
     sample = labels.where(~held_out() & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
     chosen = new_run_dir(spark, "labelled-sample")
     sample.write.parquet(chosen)
-    sample = F.broadcast(spark.read.parquet(chosen))
-    terms = choose_terms(documents.select("doc_id", "text").join(sample, "doc_id"))
-
-    path = new_run_dir(spark, "term-counts")
-    term_counts(documents.select("doc_id", "text"), terms).write.parquet(path)
-    vectors = spark.read.parquet(path)
-    held = {row["term"]: row["n"] for row in vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
-    n_documents = vectors.count()
-    idf = np.array([np.log((1 + n_documents) / (1 + held.get(k, 0))) + 1 for k in range(len(terms))])
-    examples = vectors.select("doc_id", "terms", "counts").join(sample, "doc_id")
-    plain = examples.where(F.size("terms") == 0).agg(F.avg("toxic")).first()[0] or 0.0
-    rows = examples.where(F.size("terms") > 0).dropDuplicates(["doc_id"]).collect()
-    packed = (np.array([r["doc_id"] for r in rows], np.int64), np.array([r["toxic"] for r in rows], np.int64),
-              [np.array(r["terms"], np.int32) for r in rows], [np.array(r["counts"], np.int32) for r in rows], idf, float(plain))
-    shared = spark.sparkContext.broadcast(packed)
+    shared = spark.sparkContext.broadcast(learn(documents, F.broadcast(spark.read.parquet(chosen))))
+    carried = ["document"] if carry else []
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ExampleIndex(*shared.value)
-        carried = ["document"] if carry else []
-        for batch in batches:
-            (numbers, sizes), (counts, _) = flat_list(batch.column("terms")), flat_list(batch.column("counts"))
-            ends = np.cumsum(sizes)
-            found = [index.vote(numbers[b - n : b], counts[b - n : b]) for b, n in zip(ends, sizes, strict=True)]
-            named = [[term_text(terms[k]) for k in numbers[b - n : b]] for b, n in zip(ends, sizes, strict=True)]
+        for batch in slices(batches, "text"):
+            if shared.value is None:
+                found, named = [(0.0, [], [])] * batch.num_rows, [[]] * batch.num_rows
+            else:
+                vocabulary, telling, index = shared.value
+                rows, numbers, counts, sizes, (data, begins, ends) = known_terms(batch.column("text"), vocabulary)
+                found, named = list(index.votes(numbers, counts, sizes)), [[] for _ in range(batch.num_rows)]
+                for k in np.flatnonzero(telling[numbers]):
+                    named[rows[k]].append(data[begins[k] : ends[k]].tobytes().decode(errors="replace").lower())
             columns = [batch.column("doc_id"), pa.array([f[0] for f in found], pa.float64()), pa.array(named, pa.list_(pa.string())),
                        pa.array([f[1] for f in found], pa.list_(pa.int64())), pa.array([f[2] for f in found], pa.list_(pa.float64())), *map(batch.column, carried)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "terms", "neighbours", "similarities", *carried])
 
-    if carry:
-        vectors = term_counts(documents.select("doc_id", "text", F.struct(*(documents[c] for c in documents.columns)).alias("document")), terms)
-    return vectors.mapInArrow(work, _with_fields(vectors, "doc_id long, score double, terms array<string>, neighbours array<long>, similarities array<double>"))
+    rows = documents.select("doc_id", "text", *([F.struct(*(documents[c] for c in documents.columns)).alias("document")] if carry else []))
+    fields = T.StructType.fromDDL("doc_id long, score double, terms array<string>, neighbours array<long>, similarities array<double>").fields
+    return rows.mapInArrow(work, T.StructType(fields + [f for f in rows.schema.fields if f.name in carried]))
