@@ -48,3 +48,23 @@ def test_empty_table_and_own_templates(spark):
     assert [r["license"] for r in scan_licenses(rows, [("house", "House rules apply")]).collect()] == ["house"]
     with pytest.raises(Exception, match="fewer than"):
         scan_licenses(rows, [("short", "two words")]).collect()
+
+
+@pytest.mark.parametrize("name", ["Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "CC0-1.0"])
+def test_full_texts_get_their_own_name(spark, name):
+    text = next(text for known, text in license_templates() if known == name)
+    assert [(found, row["coverage"]) for _, found, row in scanned(spark, [(1, f"words before {text} words after", "a")])] == [(name, 1.0)]
+
+
+def test_headers_of_related_licenses_get_their_own_name(spark):
+    warranty = "This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {1} for more details."
+    grant = "This {0} is free software; you can redistribute it and/or modify it under the terms of the {1} as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version."
+    ends = ["if not, see <http://www.gnu.org/licenses/>.", "if not, write to the Free Software Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"]
+    kinds = [("program", "GNU General Public License", "2", "GPL-2.0"), ("program", "GNU General Public License", "3", "GPL-3.0"), ("library", "GNU Lesser General Public License", "2.1", "LGPL-2.1"),
+             ("library", "GNU Lesser General Public License", "3", "LGPL-3.0"), ("program", "GNU Affero General Public License", "3", "AGPL-3.0")]
+    rows, names = [], []
+    for *words, name in kinds:
+        for end in ends:
+            rows.append((len(rows), f"{grant} {warranty} You should have received a copy of the {{1}} along with this {{0}}; {end}".format(*words), "a"))
+            names.append(f"{name}-or-later")
+    assert [found for _, found, _ in scanned(spark, rows)] == names

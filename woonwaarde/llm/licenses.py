@@ -31,11 +31,11 @@ RESULT = "doc_id long, license string, coverage double, start long, end long, sp
 
 
 def license_templates() -> list[tuple[str, str]]:
-    """The templates that come with the library: (SPDX id, text)."""
+    """The templates that come with the library: (SPDX id, text). Full texts, then headers of source files, then notices."""
     found = []
     for file in sorted(resources.files("woonwaarde.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
         text = file.read_text(encoding="utf-8")
-        if file.name == "notices.txt":
+        if file.name in ("headers.txt", "notices.txt"):
             found += [tuple(line.split(": ", 1)) for line in text.splitlines()]
         else:
             found.append((file.name.removesuffix(".txt"), text))
