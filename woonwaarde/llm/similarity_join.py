@@ -7,8 +7,9 @@ Near duplicates are found in four steps, each over all documents:
    Each shingle is looked up once in the union of all the others, and the sets
    that fall short of the bound are done.
 3. The remaining sets are partitioned into groups that share their smallest
-   common shingle hash. The token-group matrix says for each shingle which groups hold
-   it, and a set opens only the groups where its overlap can reach the bound.
+   common shingle hash. The token-group matrix says for each shingle which groups have
+   it among the rarest shingles of a member, and a set opens the groups that share one
+   of its own rarest: two sets that reach the bound always do.
 4. In an opened group the set is compared exactly with the members, and one
    link is kept for each of the group's own components that it touches.
 
