@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from woonwaarde.operators import model
+from woonwaarde.operators import metrics, model
 from woonwaarde.plans import sql
 from woonwaarde.plans.layers import FeatureLayers
 
@@ -91,6 +91,15 @@ def test_metrics_follow_their_formulas(fitted):
     assert got["rmse_eur"] >= got["mae_eur"] and got["pct_within_10"] <= got["pct_within_20"]
 
 
+@pytest.mark.parametrize("errors", [[], [None], [7.0], [4.0, 1.0], [3.0, None, 9.0, 1.0], [5.0] * 90 + [float(k) for k in range(11, 41)], [float(k * k) for k in range(100)]])
+def test_exact_median_needs_no_task_with_all_errors(spark, errors):
+    rows = spark.createDataFrame([(1000.0, None if e is None else 1000.0 + e) for e in errors], "actual double, predicted double")
+    found = metrics.regression_metrics(rows, "actual", "predicted")
+    known = [e for e in errors if e is not None]
+    assert found.first()["median_ae_eur"] == (np.median(known) if known else None)
+    assert "percentile" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_importance_and_top_factors(fitted):
     _, m, _ = fitted
     imp = model.feature_importance(m).collect()
