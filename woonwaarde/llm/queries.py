@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from woonwaarde.llm import byte_bpe, licenses, nearest, packing, quality_rules, repeated_text, similarity_join, token_counts, toxicity, warc
+from woonwaarde.llm import (byte_bpe, fill_in_middle, filter_audit, licenses, nearest, packing, quality_rules, repeated_text, shared_passages,
+                            similarity_join, token_counts, toxicity, warc)
 from woonwaarde.sources.tables import new_run_dir, read_table
 
 #: Token id that ends each document in a packed sequence.
@@ -84,3 +85,20 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license text or notice in the documents, with its coverage and place."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from every source, step by step and in every order."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text restored from it."""
+    restored = fill_in_middle.restore(fill_in_middle.rearrange(read_table(spark, data_dir, "documents")))
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def shared_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat earlier passages, and a digest of the others."""
+    kept = shared_passages.remove_shared_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
