@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from woonwaarde.operators import metrics, model
+from woonwaarde.operators import boosting, explain, metrics, model
 from woonwaarde.plans import sql
 from woonwaarde.plans.layers import FeatureLayers
 
@@ -142,30 +142,55 @@ def test_trials_are_seeded_and_in_range():
         assert 1 <= t["min_child_weight"] <= 7 and 1e-8 <= t["reg_alpha"] <= 1 and 1e-8 <= t["reg_lambda"] <= 10
 
 
-def test_shapley_efficiency_and_dummy_features(fitted):
-    from woonwaarde.operators import explain
-
-    prepared, _, _ = fitted
-    train = prepared.where(~F.col("is_test"))
-    small = model.fit_gbt(train, params=model.GbtParams(n_estimators=5, max_depth=3))
-    rows = prepared.where("is_test").orderBy("bag_id").limit(4)
-    bg = explain.background_rows(train, n=20)
-    shap = explain.shapley_values(small, rows, bg, model.FEATURES).toPandas()
-    assert len(shap) == 4 * len(model.FEATURES)
-    pred = model.predict(small, rows).select("bag_id", "prediction_log").toPandas().set_index("bag_id")
-    for bag_id, g in shap.groupby("bag_id"):
-        total = g["base_value"].iloc[0] + g["phi"].sum()
-        assert total == pytest.approx(g["prediction_log"].iloc[0], abs=1e-6)
-        assert g["prediction_log"].iloc[0] == pytest.approx(pred.loc[bag_id, "prediction_log"], abs=1e-9)
-    unused = [f for f, v in zip(model.FEATURES, small.stages[-1].featureImportances.toArray()) if v == 0]
-    assert (shap[shap["feature"].isin(unused)]["phi"].abs() < 1e-12).all()
-    scored = explain.shapley_values_scored(small, rows, bg, model.FEATURES).toPandas()
-    both = shap.merge(scored, on=["bag_id", "feature"], suffixes=("", "_scored"))
-    assert len(both) == len(shap)
-    for col in ("phi", "base_value", "prediction_log"):
-        assert (both[col] - both[f"{col}_scored"]).abs().max() < 1e-9
-    summary = explain.attribution_summary(explain.shapley_values(small, rows, bg, model.FEATURES),
-                                          model.FEATURES).collect()
+def coalition_values(m, row, background):
+    """Mean prediction with the features of each subset taken from `row`, scored one by one."""
+    n = len(m.features)
+    hybrids = np.array([[row[k] if mask >> k & 1 else b[k] for k in range(n)] for mask in range(2 ** n) for b in background])
+    return m.predict_rows(hybrids).reshape(2 ** n, -1).mean(axis=1)
+
+
+def shapley_by_definition(values, n):
+    phi = np.zeros(n)
+    for mask in range(2 ** n):
+        for k in range(n):
+            if not mask >> k & 1:
+                size = bin(mask).count("1")
+                phi[k] += math.factorial(size) * math.factorial(n - size - 1) / math.factorial(n) * (values[mask | 1 << k] - values[mask])
+    return phi
+
+
+def random_trees(rng, n_trees, depth, n):
+    inner = (1 << depth) - 1
+    limit = np.where(rng.random((n_trees, inner)) < 0.9, rng.integers(-2, 3, (n_trees, inner)).astype(float), np.inf)
+    return boosting.BoostedTrees([f"f{k}" for k in range(n)], 12.5, rng.integers(0, n, (n_trees, inner)), limit, rng.normal(size=(n_trees, inner + 1)), np.ones(n))
+
+
+@pytest.mark.parametrize("n_trees, depth, n", [(1, 1, 2), (7, 3, 4), (1100, 6, 8)])
+def test_shapley_values_equal_their_definition(spark, n_trees, depth, n):
+    rng = np.random.default_rng(n_trees)
+    m = random_trees(rng, n_trees, depth, n)
+    x, background = rng.integers(-3, 4, (3, n)).astype(float), rng.integers(-3, 4, (5, n)).astype(float)
+    schema = "bag_id string, " + ", ".join(f"{f} double" for f in m.features)
+    rows = spark.createDataFrame([(str(k), *map(float, r)) for k, r in enumerate(x)], schema)
+    known = spark.createDataFrame([("b", *map(float, r)) for r in background], schema)
+    found = explain.shapley_values(m, rows, known).toPandas()
+    assert len(found) == 3 * n
+    for k, row in enumerate(x):
+        own = found[found["bag_id"] == str(k)].set_index("feature").loc[m.features]
+        values = coalition_values(m, row, background)
+        np.testing.assert_allclose(own["phi"], shapley_by_definition(values, n), atol=1e-8)
+        np.testing.assert_allclose(own["base_value"], values[0], atol=1e-8)
+        np.testing.assert_allclose(own["prediction_log"], values[-1], atol=1e-8)
+
+
+def test_attribution_summary_of_the_fitted_model(fitted):
+    prepared, m, _ = fitted
+    shap = explain.shapley_values(m, prepared.where("is_test"), explain.background_rows(prepared.where(~F.col("is_test")), n=20)).cache()
+    total = shap.groupBy("bag_id").agg((F.first("base_value") + F.sum("phi") - F.first("prediction_log")).alias("rest")).toPandas()
+    assert len(total) and total["rest"].abs().max() < 1e-6
+    unused = [f for f, gain in zip(m.features, m.gains, strict=True) if gain == 0]
+    assert shap.where(F.col("feature").isin(unused) & (F.abs("phi") > 1e-12)).count() == 0
+    summary = explain.attribution_summary(shap, model.FEATURES).collect()
     assert sorted(r["rank"] for r in summary) == list(range(1, 9))
     best = min(summary, key=lambda r: r["rank"])
     assert best["mean_abs_shap"] == max(r["mean_abs_shap"] for r in summary)
@@ -199,10 +224,20 @@ def test_training_run_reports_the_saved_model(spark, sf0001):
     assert best[0]["cv_r2"] == max(t["cv_r2"] for t in trials)
 
 
-def test_tuning_does_not_depend_on_concurrency(spark, sf0001):
+def test_tuning_does_not_depend_on_partitioning(spark, sf0001):
     prepared = model.prepared_training_rows(FeatureLayers(spark, sf0001).mart_features)
     train = prepared.where(~F.col("is_test")).checkpoint(eager=True)
-    one = model.tune_gbt(train, folds=2, settings=_tiny_settings(), parallelism=1).orderBy("trial").collect()
-    two = model.tune_gbt(train, folds=2, settings=_tiny_settings(), parallelism=2).orderBy("trial").collect()
-    assert [r["cv_r2"] for r in one] == pytest.approx([r["cv_r2"] for r in two], abs=1e-12)
+    one = model.tune_gbt(train.coalesce(1), folds=2, settings=_tiny_settings()).orderBy("trial").collect()
+    two = model.tune_gbt(train.repartition(7), folds=2, settings=_tiny_settings()).orderBy("trial").collect()
+    assert one == two
     assert sum(r["is_best"] for r in two) == 1
+
+
+def test_a_missing_use_counts_as_no_use(spark):
+    # Made-up rows without use flags; the flags follow from the use, also where it is absent.
+    rows = spark.createDataFrame([("a", 80.0, 6.0, None, 12.5), ("b", 60.0, 5.0, "winkel", 12.0)],
+                                 "bag_id string, oppervlakte_m2 double, energielabel_score double, gebruiksdoel string, target_price_log double")
+    split = rows.select("bag_id", F.lit(False).alias("is_test"))
+    enc = rows.select("bag_id", F.lit(3).cast("bigint").alias("postcode_4digit_encoded"))
+    found = {r["bag_id"]: (r["is_wonen"], r["is_kantoor"], r["is_winkel"]) for r in model.training_features(rows, split, enc).collect()}
+    assert found == {"a": (0, 0, 0), "b": (0, 0, 1)}

@@ -21,12 +21,13 @@ mask of features that e fails on leaf L and m_b(L) the same for b:
 
 G is a per-leaf histogram of m_b(L) summed over subsets (one pass per bit),
 computed once from the background; it does not depend on the explained rows.
-Each explained row then costs leaves x 2^n operations, done in numpy inside
-the executors over Spark's partitions of the explained rows (no shuffle).
-The leaf table and G are bounded by the model size and checked; a model too
-large for them is explained by scoring every hybrid row through the model
-(`shapley_values_scored`), which is exact as well but costs
-rows x 2^n x |B| model evaluations.
+With these, a leaf adds to each feature's attribution an amount that depends on m_e(L) alone:
+
+    A(L, m)_i = value(L) * sum over S with S & m == 0 of c_i(S) * G(L, S).
+
+So A is worked out for every leaf and mask, for a block of trees at a time, and an explained
+row looks up one entry per leaf. Rows are explained where they lie (no shuffle), and
+memory depends on neither their number nor the number of trees.
 """
 
 from __future__ import annotations
@@ -36,20 +37,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from woonwaarde.operators import sampling
-from woonwaarde.sources.tables import new_run_dir
+from woonwaarde.operators.boosting import BoostedTrees
 
 BACKGROUND_ROWS = 100
-# The background is shipped inside the plan; it must stay this small.
-BACKGROUND_MAX = 1_000
-# Leaves x coalitions held per task for the leaf-wise evaluation (8 bytes each).
-LEAF_COALITIONS_MAX = 16_000_000
-# Tree nodes read back from a saved model.
-NODES_MAX = 2_000_000
+#: Entries of the lookup table that are held at once (8 bytes each), and rows explained together.
+BLOCK_ENTRIES, BLOCK_ROWS = 4_000_000, 512
 
 
 def shapley_weight(s: int, n: int) -> float:
@@ -64,13 +60,6 @@ def background_rows(train_rows: DataFrame, n: int = BACKGROUND_ROWS, seed: int =
 SHAP_SCHEMA = "bag_id string, feature string, phi double, base_value double, prediction_log double"
 
 
-def _background(background: DataFrame, features: Sequence[str]) -> list:
-    rows = background.select(*[F.col(f).cast("double").alias(f) for f in features]).limit(BACKGROUND_MAX + 1).collect()
-    if not 0 < len(rows) <= BACKGROUND_MAX:
-        raise ValueError(f"background must hold 1..{BACKGROUND_MAX} rows, got {len(rows)}")
-    return rows
-
-
 def coalition_coefficients(n: int) -> np.ndarray:
     """c_i(S) as a 2^n x n matrix, so that phi = v @ C for the vector v of all v(S)."""
     masks = np.arange(2 ** n)
@@ -83,144 +72,88 @@ def coalition_coefficients(n: int) -> np.ndarray:
     return coef
 
 
-def tree_leaves(spark: SparkSession, model: PipelineModel, n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every leaf of the boosted trees as (lo, hi, value): lo < x <= hi per feature, value = tree weight x leaf.
-
-    The nodes are read from the model's saved node table (written to a fresh
-    folder under the shared folder); the tree weights come from the model.
-    """
-    path = new_run_dir(spark, "tree-tables")
-    model.stages[-1].write().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
-        "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold", "nodeData.split.numCategories",
-    ).limit(NODES_MAX + 1).collect()
-    if len(nodes) > NODES_MAX:
-        raise ValueError(f"the model has more than {NODES_MAX} tree nodes")
-    weights = dict(enumerate(model.stages[-1].treeWeights))
-    by_tree: dict[int, dict[int, object]] = {}
-    for r in nodes:
-        by_tree.setdefault(r["treeID"], {})[r["id"]] = r
-    lo_rows, hi_rows, values = [], [], []
-    for tree_id, tree in by_tree.items():
-        children = {c for r in tree.values() for c in (r["leftChild"], r["rightChild"]) if c >= 0}
-        (root,) = [i for i in tree if i not in children]
-        stack = [(root, np.full(n_features, -np.inf), np.full(n_features, np.inf))]
-        while stack:
-            node_id, lo, hi = stack.pop()
-            node = tree[node_id]
-            if node["leftChild"] < 0:
-                lo_rows.append(lo)
-                hi_rows.append(hi)
-                values.append(weights[tree_id] * node["prediction"])
-                continue
-            if node["numCategories"] != -1:
-                raise ValueError("categorical splits are not supported")
-            f, t = node["featureIndex"], node["leftCategoriesOrThreshold"][0]
-            left_hi, right_lo = hi.copy(), lo.copy()
-            left_hi[f] = min(hi[f], t)
-            right_lo[f] = max(lo[f], t)
-            stack.append((node["leftChild"], lo, left_hi))
-            stack.append((node["rightChild"], right_lo, hi))
-    return np.array(lo_rows), np.array(hi_rows), np.array(values)
+def tree_leaves(model: BoostedTrees, trees: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The leaves of some trees that a row can reach, as (lo, hi, value): lo <= x < hi per feature."""
+    feature, limit, value = model.feature[trees], model.limit[trees], model.value[trees]
+    n_trees, tree = len(value), np.arange(len(value))[:, None]
+    lo, hi = np.full((n_trees, 1, len(model.features)), -np.inf), np.full((n_trees, 1, len(model.features)), np.inf)
+    while lo.shape[1] < value.shape[1]:
+        # The two children of every node of a level follow each other in the next one.
+        n = lo.shape[1]
+        own, node = slice(n - 1, 2 * n - 1), np.arange(n)[None, :]
+        lo, hi = np.repeat(lo, 2, axis=1), np.repeat(hi, 2, axis=1)
+        split, at = feature[:, own], limit[:, own]
+        hi[tree, 2 * node, split] = np.minimum(hi[tree, 2 * node, split], at)
+        lo[tree, 2 * node + 1, split] = np.maximum(lo[tree, 2 * node + 1, split], at)
+    reached = (lo < hi).all(axis=2) & (value != 0)
+    return lo[reached], hi[reached], value[reached]
 
 
 def miss_masks(x: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
     """Per row of x (rows x n) and leaf: bit mask of features outside the leaf's interval."""
-    fails = ~((x[:, None, :] > lo[None]) & (x[:, None, :] <= hi[None]))
-    return (fails * (1 << np.arange(x.shape[1]))).sum(axis=2)
+    masks = np.zeros((len(x), len(lo)), np.int64)
+    for k in range(x.shape[1]):
+        column = x[:, k : k + 1]
+        masks |= ((column < lo[:, k]) | (column >= hi[:, k])).astype(np.int64) << k
+    return masks
 
 
-def reach_shares(background: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-    """G(L, S): share of background rows whose miss mask on leaf L is a subset of S (leaves x 2^n)."""
+def leaf_attributions(background: np.ndarray, lo: np.ndarray, hi: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, float]:
+    """A(L, m) for every leaf and mask of missed features (leaves x 2^n x n), and the leaves' mean sum over the background."""
     n = background.shape[1]
-    g = np.zeros((lo.shape[0], 2 ** n))
-    for start in range(0, background.shape[0], 100):
-        masks = miss_masks(background[start:start + 100], lo, hi)
-        leaf = np.broadcast_to(np.arange(lo.shape[0])[None, :], masks.shape)
-        np.add.at(g, (leaf.ravel(), masks.ravel()), 1.0)
-    for j in range(n):
-        with_bit = (np.arange(2 ** n) >> j) & 1 == 1
-        g[:, with_bit] += g[:, ~with_bit]
-    return g / background.shape[0]
-
-
-def shapley_values(model: PipelineModel, explain: DataFrame, background: DataFrame,
-                   features: Sequence[str]) -> DataFrame:
+    subsets, leaf = np.arange(2 ** n), np.arange(len(lo))
+    reach = np.zeros((len(lo), 2 ** n))
+    masks = miss_masks(background, lo, hi)
+    np.add.at(reach, (np.broadcast_to(leaf, masks.shape), masks), 1 / len(background))
+    base = float((value * reach[:, 0]).sum())
+    for k in range(n):
+        inside = (subsets >> k) & 1 == 1
+        reach[:, inside] += reach[:, ~inside]
+    found = (value[:, None] * reach)[:, :, None] * coalition_coefficients(n)
+    for k in range(n):
+        inside = (subsets >> k) & 1 == 1
+        found[:, inside] += found[:, ~inside]
+    # Summed over the subsets of a set; those that share nothing with m are the subsets of its complement.
+    return found[:, ::-1], base
+
+
+def shapley_values(model: BoostedTrees, explain: DataFrame, background: DataFrame) -> DataFrame:
     """bag_id, feature, phi, base_value, prediction_log for every explained row and feature.
 
-    Leaf-wise evaluation (see the module text); falls back to scoring every
-    hybrid row when the model's leaves x coalitions exceed the bound.
+    `background` is a small set of rows, as `background_rows` draws it; it is sent to every task.
     """
-    spark = explain.sparkSession
-    n = len(features)
-    bg = np.array([[r[f] for f in features] for r in _background(background, features)], dtype=float)
-    lo, hi, value = tree_leaves(spark, model, n)
-    if lo.shape[0] * 2 ** n > LEAF_COALITIONS_MAX:
-        return shapley_values_scored(model, explain, background, features)
-    weighted = value[:, None] * reach_shares(bg, lo, hi)
-    shared = spark.sparkContext.broadcast((lo, hi, weighted, coalition_coefficients(n)))
-    names = list(features)
-    subsets = np.arange(2 ** n)
+    spark, names = explain.sparkSession, model.features
+    reference = background.select(*[F.col(f).cast("double").alias(f) for f in names]).toPandas().to_numpy(dtype=float)
+    if not len(reference):
+        raise ValueError("attributions need background rows")
+    shared = spark.sparkContext.broadcast((model, reference))
+    n, leaves = len(names), max(1, model.value.shape[1])
+    together = max(1, BLOCK_ENTRIES // (leaves * 2 ** n * n))
 
     def attribute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        b_lo, b_hi, b_weighted, coef = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[names].to_numpy(dtype=float)
-            out = []
-            for start in range(0, len(x), 64):
-                masks = miss_masks(x[start:start + 64], b_lo, b_hi)
-                for k, m in enumerate(masks):
-                    v = (b_weighted * ((m[:, None] & subsets[None, :]) == 0)).sum(axis=0)
-                    phi = v @ coef
-                    out.append(pd.DataFrame({
-                        "bag_id": pdf["bag_id"].iloc[start + k], "feature": names, "phi": phi,
-                        "base_value": v[0], "prediction_log": v[-1]}))
-            yield pd.concat(out, ignore_index=True)
-
-    rows = explain.select("bag_id", *[F.col(f).cast("double").alias(f) for f in features])
-    # Each row costs leaves x 2^n operations, so spread the (narrow) rows over every core.
-    parts = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    return rows.repartition(parts).mapInPandas(attribute, SHAP_SCHEMA)
-
-
-def shapley_values_scored(model: PipelineModel, explain: DataFrame, background: DataFrame,
-                          features: Sequence[str]) -> DataFrame:
-    """The same attributions, scoring every hybrid row (e, S, b) through the model.
-
-    Coalitions are bit masks 0 .. 2^n - 1 exploded per row; the background is
-    a fixed-size set (checked) carried in the plan as an array literal. The
-    hybrid rows stream through the model in the executors and are reduced by
-    partial aggregation.
-    """
-    n = len(features)
-    bg_rows = _background(background, features)
-    # The checked, fixed-size background travels with the plan as one array literal.
-    bg = F.array(*[F.struct(*[F.lit(r[f]).cast("double").alias(f) for f in features]) for r in bg_rows])
-    masks = F.explode(F.sequence(F.lit(0), F.lit(2 ** n - 1))).alias("_mask")
-    rows = explain.select("bag_id", *[F.col(f).cast("double").alias(f"_e_{f}") for f in features], masks)
-    hybrid = rows.select("*", F.explode(bg).alias("_b")).select(
-        "bag_id", "_mask",
-        *[F.when(F.col("_mask").bitwiseAND(F.lit(1 << j)) != 0, F.col(f"_e_{f}")).otherwise(F.col("_b")[f])
-          .alias(f) for j, f in enumerate(features)])
-    value = model.transform(hybrid).groupBy("bag_id", "_mask").agg(F.avg("prediction_log").alias("v"))
-
-    size = F.bit_count(F.col("_mask"))
-    weights = F.array(*[F.lit(shapley_weight(s, n)) for s in range(n)])
-    terms = []
-    for j, f in enumerate(features):
-        inside = F.col("_mask").bitwiseAND(F.lit(1 << j)) != 0
-        coef = F.when(inside, F.element_at(weights, size)).otherwise(
-            F.when(size < n, -F.element_at(weights, size + 1)).otherwise(F.lit(0.0)))
-        terms.append(F.struct(F.lit(f).alias("feature"), (coef * F.col("v")).alias("c")))
-    contrib = value.select("bag_id", "_mask", "v", F.explode(F.array(*terms)).alias("t"))
-    phi = contrib.groupBy("bag_id", "t.feature").agg(F.sum("t.c").alias("phi"))
-    ends = value.where(F.col("_mask").isin(0, 2 ** n - 1)).groupBy("bag_id").agg(
-        F.max(F.when(F.col("_mask") == 0, F.col("v"))).alias("base_value"),
-        F.max(F.when(F.col("_mask") == 2 ** n - 1, F.col("v"))).alias("prediction_log"))
-    return phi.join(ends, "bag_id").select("bag_id", "feature", "phi", "base_value", "prediction_log")
+        known, rows = shared.value
+        # A block's table serves all rows of the task, of which only the features are kept.
+        parts = [pdf for pdf in batches if len(pdf)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        x, base = pdf[names].to_numpy(dtype=float), known.base
+        phi = np.zeros((len(x), n))
+        for first in range(0, len(known.value), together):
+            lo, hi, value = tree_leaves(known, slice(first, first + together))
+            table, mean = leaf_attributions(rows, lo, hi, value)
+            base += mean
+            for start in range(0, len(x), BLOCK_ROWS):
+                masks = miss_masks(x[start : start + BLOCK_ROWS], lo, hi)
+                for leaf in range(len(lo)):
+                    phi[start : start + BLOCK_ROWS] += table[leaf, masks[:, leaf]]
+        prediction = known.predict_rows(x)
+        yield pd.DataFrame({"bag_id": np.repeat(pdf["bag_id"].to_numpy(), n), "feature": names * len(x), "phi": phi.ravel(),
+                            "base_value": base, "prediction_log": np.repeat(prediction, n)})
+
+    # Explaining a row costs far more than moving its few numbers, so the rows are spread over all cores.
+    rows = explain.select("bag_id", *[F.col(f).cast("double").alias(f) for f in names])
+    return rows.repartition(max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)).mapInPandas(attribute, SHAP_SCHEMA)
 
 
 def attribution_summary(shap: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -1,10 +1,9 @@
 """Price model: training rows, split, prefix encoding, feature matrix, boosted
-trees (MLlib), importances, accuracy and saved runs.
+trees, importances, accuracy, parameter search and saved runs.
 
 Everything runs as Spark jobs. The split and fold assignment are key hashes,
-so they do not depend on partitioning. The model is an MLlib pipeline
-(`VectorAssembler` + `GBTRegressor`), whose training is distributed: each
-boosting round is one aggregation of split statistics over the partitions.
+so they do not depend on partitioning. Trees are fitted by `boosting`, which
+aggregates all training rows once, whatever the number of settings and folds.
 """
 
 from __future__ import annotations
@@ -14,17 +13,15 @@ import math
 import random
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from woonwaarde.operators import metrics
+from woonwaarde.functions import columns as C
+from woonwaarde.operators import boosting, metrics
+from woonwaarde.operators.boosting import BoostedTrees, GbtParams
 
 FEATURES = [
     "oppervlakte_m2", "oppervlakte_log", "energielabel_score", "is_wonen", "is_kantoor", "is_winkel",
@@ -53,20 +50,6 @@ TRAINING_COLUMNS = [
 ]
 
 
-@dataclass(frozen=True)
-class GbtParams:
-    """Boosted-tree settings. min_child_weight is a minimum leaf size (squared loss has unit hessians)."""
-    n_estimators: int = 300
-    max_depth: int = 6
-    learning_rate: float = 0.1
-    subsample: float = 1.0
-    colsample_bytree: float = 1.0
-    min_child_weight: int = 1
-
-    def as_text(self) -> dict[str, str]:
-        return {k: repr(v) for k, v in self.__dict__.items()}
-
-
 def training_scan(mart: DataFrame) -> DataFrame:
     """Feature-table rows usable for training: target, area and label score present."""
     rows = mart.where(F.col("target_price").isNotNull() & F.col("oppervlakte_m2").isNotNull()
@@ -107,7 +90,7 @@ def _feature_column(name: str, present: set[str]):
     if name in USE_FLAG_DEFAULTS and name not in present:
         # is_wonen marks the use "wonen", and so on.
         known = "gebruiksdoel" in present
-        return (F.col("gebruiksdoel") == name.removeprefix("is_")).cast("int") if known else F.lit(USE_FLAG_DEFAULTS[name])
+        return C.one_hot("gebruiksdoel", name.removeprefix("is_")) if known else F.lit(USE_FLAG_DEFAULTS[name])
     if name in FEATURE_DEFAULTS:
         fill = F.lit(FEATURE_DEFAULTS[name])
         if name not in present:
@@ -145,31 +128,19 @@ def prepared_training_rows(mart: DataFrame, seed: int = SEED, test_pct: int = TE
     return training_features(scan, split, frequency_encode(fit, scan), features)
 
 
-def _pipeline(features: Sequence[str], params: GbtParams, seed: int) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
-    share = params.colsample_bytree
-    gbt = GBTRegressor(
-        featuresCol="_features", labelCol=LABEL, predictionCol="prediction_log", lossType="squared",
-        maxIter=params.n_estimators, maxDepth=params.max_depth, stepSize=params.learning_rate,
-        subsamplingRate=params.subsample, minInstancesPerNode=params.min_child_weight,
-        featureSubsetStrategy="all" if share >= 1.0 else repr(float(share)),
-        seed=seed, maxBins=64, cacheNodeIds=False, checkpointInterval=10,
-    )
-    return Pipeline(stages=[assembler, gbt])
-
-
 def fit_gbt(train_rows: DataFrame, features: Sequence[str] = FEATURES, params: GbtParams = GbtParams(),
-            seed: int = SEED) -> PipelineModel:
+            seed: int = SEED) -> BoostedTrees:
     """Fit boosted regression trees to log price on the given rows (squared loss)."""
-    return _pipeline(features, params, seed).fit(train_rows)
+    return boosting.fit(boosting.count_cells(train_rows, features, LABEL), params, seed)
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).drop("_features")
+def predict(model: BoostedTrees, rows: DataFrame) -> DataFrame:
+    """The rows with their predicted log price, `prediction_log`."""
+    return model.predict(rows, "prediction_log")
 
 
 def train_gbt(prepared: DataFrame, params: GbtParams = GbtParams(), seed: int = SEED,
-              features: Sequence[str] = FEATURES) -> tuple[PipelineModel, DataFrame]:
+              features: Sequence[str] = FEATURES) -> tuple[BoostedTrees, DataFrame]:
     """Fit on is_test = false rows only and predict every row."""
     train = prepared.where(~F.col("is_test"))
     model = fit_gbt(train, features, params, seed)
@@ -184,10 +155,9 @@ def held_out_metrics(scored: DataFrame) -> DataFrame:
     return metrics.regression_metrics(test, "actual", "predicted")
 
 
-def feature_importance(model: PipelineModel, features: Sequence[str] = FEATURES) -> DataFrame:
+def feature_importance(model: BoostedTrees, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per feature: importance (sums to 1), rank (ties in list order), position."""
-    gbt = model.stages[-1]
-    raw = gbt.featureImportances.toArray().tolist()
+    raw = model.gains.tolist()
     total = sum(raw)
     imp = [v / total if total > 0 else 1.0 / len(features) for v in raw]
     order = sorted(range(len(features)), key=lambda i: (-imp[i], i))
@@ -220,36 +190,26 @@ def fold_of(key: str, seed: int, folds: int) -> F.Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(folds)).cast("int")
 
 
-def cross_validate(train_rows: DataFrame, params: GbtParams = GbtParams(), folds: int = 5,
-                   seed: int = SEED, features: Sequence[str] = FEATURES, parallelism: int = 0) -> DataFrame:
-    """R-squared on log price per fold (model fitted on the other folds), plus the mean row.
+def fold_cells(train_rows: DataFrame, folds: int, seed: int, features: Sequence[str]) -> boosting.Cells:
+    """The training rows counted by their bins and by their fold."""
+    return boosting.count_cells(train_rows, features, LABEL, fold_of("bag_id", seed, folds), folds)
 
-    The fold fits are independent Spark jobs and are submitted concurrently
-    (`parallelism` at a time, default all folds), as MLlib's CrossValidator
-    does: each boosting round is a short job, so on their own the fits leave
-    most of the cluster idle between rounds.
-    """
+
+def mean_score(scores: np.ndarray) -> float | None:
+    """Mean of the folds that have a score."""
+    known = scores[~np.isnan(scores)]
+    return float(known.mean()) if len(known) else None
+
+
+def cross_validate(train_rows: DataFrame, params: GbtParams = GbtParams(), folds: int = 5,
+                   seed: int = SEED, features: Sequence[str] = FEATURES) -> DataFrame:
+    """R-squared on log price per fold (model fitted on the other folds), plus the mean row."""
     spark = train_rows.sparkSession
-    tagged = train_rows.withColumn("_fold", fold_of("bag_id", seed, folds))
-
-    def score(k: int) -> tuple[int, int, float | None]:
-        fit_part = tagged.where(F.col("_fold") != k)
-        score_part = tagged.where(F.col("_fold") == k)
-        model = fit_gbt(fit_part, features, params, seed)
-        m = predict(model, score_part).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg(F.pow(F.col(LABEL) - F.col("prediction_log"), 2)).alias("mse"),
-            F.var_pop(LABEL).alias("var"),
-        ).first()
-        r2 = None if not m["var"] else 1.0 - m["mse"] / m["var"]
-        return k, int(m["n"]), r2
-
-    with ThreadPoolExecutor(max_workers=parallelism or folds) as pool:
-        out = list(pool.map(score, range(folds)))
-    values = [r for _, _, r in out if r is not None]
-    mean = sum(values) / len(values) if values else None
-    out.append((None, sum(n for _, n, _ in out), mean))
-    return spark.createDataFrame(out, "fold int, n_rows bigint, r2 double")
+    cells = fold_cells(train_rows, folds, seed, features)
+    scores = boosting.fold_scores(spark, cells, [params], seed)[0]
+    sizes = cells.rows.sum(axis=1).astype(int).tolist()
+    out = [(k, n, None if math.isnan(r2) else float(r2)) for k, (n, r2) in enumerate(zip(sizes, scores, strict=True))]
+    return spark.createDataFrame([*out, (None, sum(sizes), mean_score(scores))], "fold int, n_rows bigint, r2 double")
 
 
 def draw_trials(trials: int = 50, seed: int = SEED) -> list[dict]:
@@ -270,34 +230,28 @@ def draw_trials(trials: int = 50, seed: int = SEED) -> list[dict]:
     return out
 
 
+def trial_params(trial: dict) -> GbtParams:
+    return GbtParams(**{k: v for k, v in trial.items() if k in GbtParams.__dataclass_fields__})
+
+
 def tune_gbt(train_rows: DataFrame, trials: int = 50, seed: int = SEED, folds: int = 5,
-             features: Sequence[str] = FEATURES, settings: list[dict] | None = None,
-             parallelism: int = 2) -> DataFrame:
+             features: Sequence[str] = FEATURES, settings: list[dict] | None = None) -> DataFrame:
     """Score seeded settings by cross-validated R-squared; every trial plus is_best.
 
     `settings` replaces the seeded draw with given trials (same keys as
-    draw_trials). Trials are scored `parallelism` at a time, each with its
-    folds fitted concurrently. MLlib trees have no leaf-weight penalties, so
-    reg_alpha and reg_lambda are drawn and reported but do not change the fit.
+    draw_trials). The rows are aggregated once for all trials, whose fits
+    then run as one task per trial and fold.
     """
     spark = train_rows.sparkSession
-
-    def score(t: dict) -> tuple:
-        params = GbtParams(t["n_estimators"], t["max_depth"], t["learning_rate"], t["subsample"],
-                           t["colsample_bytree"], t["min_child_weight"])
-        cv = cross_validate(train_rows, params, folds, seed, features).where(F.col("fold").isNull()).first()
-        return (t["trial"], t["n_estimators"], t["max_depth"], t["learning_rate"], t["subsample"],
-                t["colsample_bytree"], t["min_child_weight"], t["reg_alpha"], t["reg_lambda"], cv["r2"])
-
     chosen = settings if settings is not None else draw_trials(trials, seed)
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(score, chosen))
-    scores = [(r[9] if r[9] is not None else -math.inf, -r[0]) for r in rows]
-    best = rows[scores.index(max(scores))][0]
+    scores = boosting.fold_scores(spark, fold_cells(train_rows, folds, seed, features), [trial_params(t) for t in chosen], seed)
+    means = [mean_score(row) for row in scores]
+    best = max(zip(means, chosen, strict=True), key=lambda found: (-math.inf if found[0] is None else found[0], -found[1]["trial"]))
+    names = ["trial", "n_estimators", "max_depth", "learning_rate", "subsample", "colsample_bytree", "min_child_weight", "reg_alpha", "reg_lambda"]
     schema = ("trial int, n_estimators int, max_depth int, learning_rate double, subsample double, "
               "colsample_bytree double, min_child_weight int, reg_alpha double, reg_lambda double, "
               "cv_r2 double, is_best boolean")
-    return spark.createDataFrame([r + (r[0] == best,) for r in rows], schema)
+    return spark.createDataFrame([(*(t[name] for name in names), r2, t is best[1]) for t, r2 in zip(chosen, means, strict=True)], schema)
 
 
 RUN_RECORD = T.StructType([
@@ -310,7 +264,7 @@ RUN_RECORD = T.StructType([
 ])
 
 
-def save_run(root: str, model: PipelineModel, features: Sequence[str], params: GbtParams,
+def save_run(root: str, model: BoostedTrees, features: Sequence[str], params: GbtParams,
              held_out: DataFrame, importance: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Write model, run record, importances and lookups under `<root>/<run_id>/`."""
     import datetime as _dt
@@ -318,7 +272,7 @@ def save_run(root: str, model: PipelineModel, features: Sequence[str], params: G
     spark = importance.sparkSession
     run_id = f"run_{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%SZ}_{uuid.uuid4().hex[:8]}"
     base = f"{root.rstrip('/')}/{run_id}"
-    model.write().save(f"{base}/model")
+    model.save(spark, f"{base}/model")
     m = held_out.first()
     record = spark.createDataFrame(
         [(run_id, _dt.datetime.now(_dt.timezone.utc), list(features), params.as_text(),
@@ -331,21 +285,20 @@ def save_run(root: str, model: PipelineModel, features: Sequence[str], params: G
     return spark.read.parquet(f"{base}/run")
 
 
-def load_run(spark: SparkSession, root: str, run_id: str) -> tuple[PipelineModel, dict]:
+def load_run(spark: SparkSession, root: str, run_id: str) -> tuple[BoostedTrees, dict]:
     """The saved model and its record, importances and lookups."""
     base = f"{root.rstrip('/')}/{run_id}"
     record = spark.read.parquet(f"{base}/run").first().asDict()
     parts = {"record": record, "importance": spark.read.parquet(f"{base}/importance")}
     for name in ("frequency", "postcode_counts"):
         parts[name] = spark.read.parquet(f"{base}/lookups/{name}")
-    return PipelineModel.load(f"{base}/model"), parts
+    return BoostedTrees.load(spark, f"{base}/model"), parts
 
 
 def best_params(tuning: DataFrame) -> tuple[GbtParams, float | None]:
     """The setting of the trial marked is_best and its cross-validated R-squared."""
     b = tuning.where(F.col("is_best")).first()
-    return GbtParams(b["n_estimators"], b["max_depth"], b["learning_rate"], b["subsample"],
-                     b["colsample_bytree"], b["min_child_weight"]), b["cv_r2"]
+    return trial_params(b.asDict()), b["cv_r2"]
 
 
 def params_json(params: GbtParams) -> str:

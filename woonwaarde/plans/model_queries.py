@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from woonwaarde.operators import model, valuation
+from woonwaarde.operators import explain, model, valuation
+from woonwaarde.operators.boosting import BoostedTrees
 from woonwaarde.plans.layers import FeatureLayers
 from woonwaarde.plans.serving import _serving
 from woonwaarde.sources.tables import cut_lineage, new_run_dir
@@ -26,7 +26,7 @@ MODEL_TABLES = ["bag_adressen", "woz_waarden", "ep_online_labels", "cbs_wijk_dat
 class TrainedRun:
     root: str
     run_id: str
-    model: PipelineModel
+    model: BoostedTrees
     prepared: DataFrame
     scored: DataFrame
     importance: DataFrame
@@ -49,16 +49,16 @@ def trained_run(spark: SparkSession, data_dir: str, params: model.GbtParams = mo
     key = (spark.sparkContext.applicationId, _files(spark, data_dir), model.params_json(params))
     if key in _RUNS:
         return _RUNS[key]
-    layers = FeatureLayers(spark, data_dir)
-    prepared = cut_lineage(model.prepared_training_rows(layers.mart_features))
+    scan = cut_lineage(_scan(spark, data_dir))
+    prepared = cut_lineage(model.prepared_training_rows(scan))
     fitted, scored = model.train_gbt(prepared, params)
     scored = cut_lineage(scored)
     importance = model.feature_importance(fitted)
-    scan = model.training_scan(layers.mart_features)
     fit_rows = scan.join(prepared.where(~F.col("is_test")), "bag_id", "left_semi")
     lookups = {
         "frequency": model.prefix_frequencies(fit_rows),
-        "postcode_counts": layers.postcode_stats.select("postcode_4digit", "n_properties_in_postcode"),
+        "postcode_counts": fit_rows.where("postcode_4digit is not null").groupBy("postcode_4digit").agg(
+            F.max("n_properties_in_postcode").alias("n_properties_in_postcode")),
     }
     root = new_run_dir(spark, "model-runs")
     record = model.save_run(root, fitted, model.FEATURES, params, model.held_out_metrics(scored),
@@ -130,11 +130,9 @@ def valuate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shap(spark: SparkSession, data_dir: str) -> DataFrame:
-    from woonwaarde.operators import explain
-
     run = trained_run(spark, data_dir)
     background = explain.background_rows(run.prepared.where(~F.col("is_test")))
-    return explain.shapley_values(run.model, run.prepared.where(F.col("is_test")), background, model.FEATURES)
+    return explain.shapley_values(run.model, run.prepared.where(F.col("is_test")), background)
 
 
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +140,6 @@ def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from woonwaarde.operators import explain
-
     return explain.attribution_summary(_shap(spark, data_dir), model.FEATURES)
 
 
@@ -153,29 +149,58 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.cross_validate(prepared.where(~F.col("is_test")))
 
 
+_SEARCHES: dict[tuple, str] = {}
+
+
+def searched_settings(spark: SparkSession, data_dir: str, trials: int = 50, folds: int = 5, settings: list[dict] | None = None) -> DataFrame:
+    """Every trial of the parameter search over the training rows; searched once per session, as long as the tables' files stay the same."""
+    key = (spark.sparkContext.applicationId, _files(spark, data_dir), trials, folds, repr(settings))
+    if key not in _SEARCHES:
+        rows = model.prepared_training_rows(FeatureLayers(spark, data_dir).mart_features).where(~F.col("is_test"))
+        path = new_run_dir(spark, "parameter-search")
+        model.tune_gbt(rows, trials, model.SEED, folds, settings=settings).write.parquet(path)
+        _SEARCHES[key] = path
+    return spark.read.parquet(_SEARCHES[key])
+
+
+def tune_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty seeded settings with their five-fold R-squared over the training rows."""
+    return searched_settings(spark, data_dir)
+
+
 R2_LOG_TARGET = 0.82
 
 RUN_RESULT = "run_id string, r2_log double, n_test bigint, passed boolean, cv_r2 double"
 
 
+def tuned_run(spark: SparkSession, data_dir: str, trials: int = 50, folds: int = 5, settings: list[dict] | None = None) -> tuple[TrainedRun, DataFrame]:
+    """Search the settings, fit the best one to all training rows, save the run and load it again.
+
+    The search sees only the training rows (is_test false). Its trials are saved with the run and returned beside it.
+    """
+    tuning = searched_settings(spark, data_dir, trials, folds, settings)
+    run = trained_run(spark, data_dir, model.best_params(tuning)[0])
+    tuning.write.mode("overwrite").parquet(f"{run.root}/{run.run_id}/trials")
+    return run, tuning
+
+
 def training_run(spark: SparkSession, data_dir: str, trials: int = 50, folds: int = 5,
                  settings: list[dict] | None = None) -> DataFrame:
-    """The whole training job: tune, fit the best setting, evaluate held-out rows and save the run.
+    """The whole training job as one row: the saved run, its accuracy on held-out rows and that of the search.
 
-    Tuning sees only the training rows (is_test false). The best trial is
-    fitted on all training rows, saved with its run record, importances,
-    lookups and the tuning trials, then loaded back; r2_log is recomputed
-    from the loaded model on the test rows, so the reported figure is that of
-    the saved model. `passed` tells whether r2_log reaches R2_LOG_TARGET.
+    r2_log is computed from the model as loaded, so it is that of the saved
+    model. `passed` tells whether it reaches R2_LOG_TARGET.
     """
-    prepared = cut_lineage(model.prepared_training_rows(FeatureLayers(spark, data_dir).mart_features))
-    tuning = cut_lineage(model.tune_gbt(prepared.where(~F.col("is_test")), trials, model.SEED, folds,
-                                        settings=settings))
-    params, cv_r2 = model.best_params(tuning)
-    run = trained_run(spark, data_dir, params)
-    tuning.write.parquet(f"{run.root}/{run.run_id}/trials")
+    run, tuning = tuned_run(spark, data_dir, trials, folds, settings)
     rescored = model.predict(run.model, run.prepared).select("bag_id", "is_test", model.LABEL, "prediction_log")
     m = model.held_out_metrics(rescored).first()
     r2_log = m["r2_log"]
     passed = r2_log is not None and r2_log >= R2_LOG_TARGET
-    return spark.createDataFrame([(run.run_id, r2_log, int(m["n_test"]), passed, cv_r2)], RUN_RESULT)
+    return spark.createDataFrame([(run.run_id, r2_log, int(m["n_test"]), passed, model.best_params(tuning)[1])], RUN_RESULT)
+
+
+def held_out_predictions(spark: SparkSession, data_dir: str, settings: list[dict] | None = None) -> DataFrame:
+    """Log price of every held-out row as the tuned, saved and reloaded model predicts it."""
+    run, _ = tuned_run(spark, data_dir, settings=settings)
+    scored = model.predict(run.model, run.prepared.where(F.col("is_test")))
+    return scored.select(F.lit(run.run_id).alias("run_id"), "bag_id", model.LABEL, "prediction_log")
