@@ -142,7 +142,7 @@ def test_landed_lines_keep_nulls_and_letters(spark):
     root = tempfile.mkdtemp(prefix="landing-test-")
     # Made-up district rows with a null field and non-ASCII letters.
     df = spark.createDataFrame([("WK0001", "Reünie", None)], "wijk_code string, gemeente string, inwoners int")
-    rows = landing.land_batch(spark, df, root, "cbs", by_gemeente=False, stamp="20240101T000000Z")
+    rows = landing.land_batch(df, root, "cbs", by_gemeente=False, stamp="20240101T000000Z").collect()
     with open(rows[0][2].replace("file:", ""), encoding="utf-8") as fh:
         line = fh.read().strip()
     assert line == '{"wijk_code":"WK0001","gemeente":"Reünie","inwoners":null}'

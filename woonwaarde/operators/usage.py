@@ -6,6 +6,8 @@ log is admitted at once, as a table, with the same rules.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from woonwaarde.sources.tables import cut_lineage
 
 REQUEST_FIELDS = ["postcode", "huisnummer", "oppervlakte_m2", "bouwjaar"]
 
+#: Columns of a request that its valuation needs.
+VALUED_FIELDS = ["postcode", "huisnummer", "oppervlakte_m2", "gebruiksdoel", "energielabel", "bouwjaar"]
+
 
 def request_errors(settings: Settings = DEFAULT) -> Column:
     """Names of the failed request fields, in field order; empty when valid."""
@@ -102,13 +107,14 @@ def plan_limit(plan: Column, settings: Settings = DEFAULT) -> Column:
     return expr.otherwise(F.lit(settings.quota_default)).cast("long")
 
 
-def admission_inputs(requests: DataFrame, api_keys: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """What the admission rules look at, for every request, in one pass over the log."""
+def admission_inputs(requests: DataFrame, api_keys: DataFrame, settings: Settings = DEFAULT,
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """What the admission rules look at, for every request, in one pass over the log, and the columns `keep` beside it."""
     rows = requests.select(
         "request_id", "requested_at", "client_ip", "api_key",
         F.date_trunc("minute", F.col("requested_at")).alias("minute_start"),
         C.month_key("requested_at").alias("month"),
-        (F.size(request_errors(settings)) == 0).alias("is_valid"),
+        (F.size(request_errors(settings)) == 0).alias("is_valid"), *keep,
     )
     return with_callers(rows, api_keys).drop("api_key")
 
@@ -138,8 +144,8 @@ def number_metered(rows: DataFrame, out: str) -> DataFrame:
                                 F.date_trunc("hour", F.col("requested_at")), out=out)
 
 
-def decide(rows: DataFrame, numbered: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Final status and reason of `rows`, whose metered part is `numbered` with its quota count as `_n`."""
+def decide(rows: DataFrame, numbered: DataFrame, settings: Settings = DEFAULT, keep: Sequence[str] = ()) -> DataFrame:
+    """Final status and reason of `rows`, whose metered part is `numbered` with its quota count as `_n`; with the columns `keep`."""
     others = rows.where(F.col("_early").isNotNull() | F.col("is_demo")).withColumn("_n", F.lit(None).cast("bigint"))
     early, over = F.col("_early"), F.col("_n") > plan_limit(F.col("plan"), settings)
     status = F.coalesce(early, F.when(over, F.lit(429)).otherwise(F.lit(200)))
@@ -151,23 +157,23 @@ def decide(rows: DataFrame, numbered: DataFrame, settings: Settings = DEFAULT) -
     )
     return numbered.unionByName(others).select(
         "request_id", "key_hash", "plan", "is_demo", "authorised", "month", "requested_at",
-        status.cast("int").alias("status"), reason.alias("reason"),
+        status.cast("int").alias("status"), reason.alias("reason"), *keep,
     )
 
 
-def admission(requests: DataFrame, api_keys: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def admission(requests: DataFrame, api_keys: DataFrame, settings: Settings = DEFAULT, keep: Sequence[str] = ()) -> DataFrame:
     """Every request with its plan, validity, rate and quota numbering and final status.
 
     Columns: request_id, key_hash, plan, is_demo, authorised, month, requested_at,
-    status, reason. Quota numbering counts only requests that reach the quota
+    status, reason, and those of the request that `keep` names. Quota numbering counts only requests that reach the quota
     step (authorised, valid, not rate-limited, not a demo key). The log is read
     once: what the rules look at is written to the shared folder, and so is the
     outcome of the rate limit, which the quota step reads twice.
     """
-    rated = number_in_minute(cut_lineage(admission_inputs(requests, api_keys, settings)), "_in_minute")
+    rated = number_in_minute(cut_lineage(admission_inputs(requests, api_keys, settings, keep)), "_in_minute")
     early = early_refusal(F.col("_in_minute") > settings.rate_limit_per_minute)
     rows = cut_lineage(rated.withColumn("_early", early).drop("_in_minute", "client_ip", "minute_start", "is_valid"))
-    return decide(rows, number_metered(rows, "_n"), settings)
+    return decide(rows, number_metered(rows, "_n"), settings, keep)
 
 
 def admit_requests(admitted: DataFrame) -> DataFrame:

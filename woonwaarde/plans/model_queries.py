@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from woonwaarde.operators import explain, model, valuation
 from woonwaarde.operators.boosting import BoostedTrees
 from woonwaarde.plans.layers import FeatureLayers
-from woonwaarde.plans.serving import _serving
+from woonwaarde.plans.serving import serving_tables
 from woonwaarde.sources.tables import cut_lineage, new_run_dir
 
 
@@ -126,7 +126,7 @@ def model_responses(run: TrainedRun, tables, valued_at=None) -> DataFrame:
 
 
 def valuate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_responses(trained_run(spark, data_dir), _serving(spark, data_dir))
+    return model_responses(trained_run(spark, data_dir), serving_tables(spark, data_dir, valued=True))
 
 
 def _shap(spark: SparkSession, data_dir: str) -> DataFrame:

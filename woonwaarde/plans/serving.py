@@ -13,24 +13,29 @@ from woonwaarde.sources.tables import new_run_dir, read_table
 
 
 class ServingTables:
-    """Admission and rule-based valuation of a request log, as lazy DataFrames."""
+    """Admission and rule-based valuation of a request log, as lazy DataFrames.
 
-    def __init__(self, requests: DataFrame, api_keys: DataFrame, settings: Settings = DEFAULT):
+    With `valued`, admission carries what a valuation needs, so that the log is read once.
+    """
+
+    def __init__(self, requests: DataFrame, api_keys: DataFrame, settings: Settings = DEFAULT, valued: bool = False):
         self.requests = requests
         self.api_keys = api_keys
         self.settings = settings
+        self.valued = valued
         self._admitted = None
 
     @property
     def admitted(self) -> DataFrame:
         if self._admitted is None:
-            self._admitted = usage.admission(self.requests, self.api_keys, self.settings)
+            self._admitted = usage.admission(self.requests, self.api_keys, self.settings, usage.VALUED_FIELDS if self.valued else ())
         return self._admitted
 
     def served_requests(self) -> DataFrame:
-        """Request columns plus plan for every request answered with 200."""
-        ok = self.admitted.where(F.col("status") == 200).select("request_id", "plan")
-        return self.requests.join(ok, "request_id")
+        """What a valuation needs, and the plan, of every request answered with 200."""
+        if not self.valued:
+            raise ValueError("these requests were admitted without the columns for a valuation")
+        return self.admitted.where(F.col("status") == 200).select("request_id", *usage.VALUED_FIELDS, "plan")
 
     def refusals(self) -> DataFrame:
         return self.admitted.where(F.col("status") != 200).select(
@@ -56,9 +61,8 @@ class ServingTables:
         )
 
 
-def _serving(spark: SparkSession, data_dir: str) -> ServingTables:
-    return ServingTables(read_table(spark, data_dir, "valuation_requests"),
-                         read_table(spark, data_dir, "api_keys"))
+def serving_tables(spark: SparkSession, data_dir: str, valued: bool = False) -> ServingTables:
+    return ServingTables(read_table(spark, data_dir, "valuation_requests"), read_table(spark, data_dir, "api_keys"), valued=valued)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,19 +79,19 @@ def rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.admit_requests(_serving(spark, data_dir).admitted)
+    return usage.admit_requests(serving_tables(spark, data_dir).admitted)
 
 
 def monthly_quota_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.monthly_quota_audit(_serving(spark, data_dir).admitted)
+    return usage.monthly_quota_audit(serving_tables(spark, data_dir).admitted)
 
 
 def monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.monthly_usage(_serving(spark, data_dir).admitted)
+    return usage.monthly_usage(serving_tables(spark, data_dir).admitted)
 
 
 def usage_billing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.usage_billing_report(_serving(spark, data_dir).admitted)
+    return usage.usage_billing_report(serving_tables(spark, data_dir).admitted)
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +102,11 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valuate_rule_based(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valuation.valuate_rule_based(_serving(spark, data_dir).served_requests())
+    return valuation.valuate_rule_based(serving_tables(spark, data_dir, valued=True).served_requests())
 
 
 def scaled_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
-    served = valuation.with_rule_based_value(_serving(spark, data_dir).served_requests())
+    served = valuation.with_rule_based_value(serving_tables(spark, data_dir, valued=True).served_requests())
     return served.select(
         "request_id",
         valuation.scaled_comparables(
@@ -121,7 +125,7 @@ def run_batch_valuation(tables: ServingTables, out_dir: str, responses: DataFram
     spark = tables.requests.sparkSession
     admitted_path = f"{out_dir}/admission"
     tables.admitted.write.mode("overwrite").parquet(admitted_path)
-    frozen = ServingTables(tables.requests, tables.api_keys, tables.settings)
+    frozen = ServingTables(tables.requests, tables.api_keys, tables.settings, tables.valued)
     frozen._admitted = spark.read.parquet(admitted_path)
     paths = {
         "responses": f"{out_dir}/responses",
@@ -137,7 +141,7 @@ def run_batch_valuation(tables: ServingTables, out_dir: str, responses: DataFram
 
 def batch_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit and value the whole request log without a model; return the written responses."""
-    tables = _serving(spark, data_dir)
+    tables = serving_tables(spark, data_dir, valued=True)
     paths = run_batch_valuation(tables, new_run_dir(spark, "batch-valuation"))
     return spark.read.parquet(paths["responses"])
 

@@ -1,21 +1,22 @@
 """The landing zone: timestamped JSON Lines batches, and scans of landed files.
 
-Batches are written with Spark's JSON writer, one task per municipality, into
-a staging folder of this run; each written part file is then moved to its
-final name `raw/<source>/gemeente=<gemeente>/<source>_<stamp>.jsonl`. A move
-never replaces a file, so an earlier batch is never overwritten.
+A batch's records become lines of JSON, which tasks write to files named
+`raw/<source>/gemeente=<gemeente>/<source>_<stamp>.jsonl`, one for each
+municipality. An existing file is never replaced, so an earlier batch stays.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from woonwaarde.sources.named_lines import write_named_lines
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 LANDING_RESULT = T.StructType([
@@ -53,87 +54,36 @@ def move_file(spark: SparkSession, src_uri: str, dst: str) -> None:
         raise OSError(f"could not move {src_uri} to {dst}")
 
 
-def move_files(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
-    """Move many files (source URI as Spark reports it, target path) with one rename each.
-
-    Target folders are created once per distinct folder. Fails if any move
-    fails; existing targets are refused as in `move_file`.
-    """
-    if not moves:
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath, uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
-    fs = hpath(moves[0][1]).getFileSystem(conf)
-    for parent in sorted({dst.rsplit("/", 1)[0] for _, dst in moves}):
-        fs.mkdirs(hpath(parent))
-    for src, dst in moves:
-        target = hpath(dst)
-        if fs.exists(target):
-            raise FileExistsError(f"refusing to overwrite {dst}")
-        if not fs.rename(hpath(uri(src)), target):
-            raise OSError(f"could not move {src} to {dst}")
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created."""
     p, fs = _fs_path(spark, path)
     fs.delete(p, True)
 
 
-def _written_files(spark: SparkSession, folder: str, has_gemeente: bool) -> list:
-    """(file path, gemeente, record count) of every JSON file under `folder`."""
-    schema = "gemeente string" if has_gemeente else "_unused string"
-    written = spark.read.schema(schema).json(folder).select(
-        F.col("_metadata.file_path").alias("file"),
-        (F.col("gemeente") if has_gemeente else F.lit(None).cast("string")).alias("gemeente"),
-    )
-    return written.groupBy("file").agg(
-        F.first("gemeente").alias("gemeente"), F.count(F.lit(1)).alias("n")
-    ).collect()
-
-
-def land_batch(spark: SparkSession, df: DataFrame, root: str, source: str,
-               by_gemeente: bool = True, stamp: str | None = None) -> list[tuple]:
+def land_batch(df: DataFrame, root: str, source: str, by_gemeente: bool = True, stamp: str | None = None) -> DataFrame:
     """Write one source's records as JSON Lines under `<root>/raw/<source>/`.
 
     With `by_gemeente` every municipality gets one file in its own folder,
     otherwise one file holds the whole batch. Null fields are written as
-    explicit nulls and text stays UTF-8. Returns (source, gemeente, path,
-    n_records) per file.
+    explicit nulls and text stays UTF-8. Returns one row of `LANDING_RESULT` per file.
     """
-    stamp = stamp or batch_stamp()
-    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    writer = df.repartition(1).write
+    name = f"{source}_{stamp or batch_stamp()}.jsonl"
+    folder = F.lit(f"raw/{source}/")
     if by_gemeente:
-        # A copy of the municipality splits the files, so each record keeps its own column.
-        part = df.withColumn("_gemeente", F.col("gemeente"))
-        writer = part.repartition("_gemeente").write.partitionBy("_gemeente")
-    (writer.mode("errorifexists")
-        .option("ignoreNullFields", "false")
-        .option("encoding", "UTF-8")
-        .json(staging))
-    out = []
-    for row in _written_files(spark, staging, by_gemeente):
-        if by_gemeente:
-            folder = NULL_PARTITION if row["gemeente"] is None else row["gemeente"]
-            dst = f"{root.rstrip('/')}/raw/{source}/gemeente={folder}/{source}_{stamp}.jsonl"
-        else:
-            dst = f"{root.rstrip('/')}/raw/{source}/{source}_{stamp}.jsonl"
-        move_file(spark, row["file"], dst)
-        out.append((source, row["gemeente"], dst, int(row["n"])))
-    remove_own_folder(spark, staging)
-    return out
+        folder = F.concat(folder, F.lit("gemeente="), F.coalesce("gemeente", F.lit(NULL_PARTITION)), F.lit("/"))
+    line = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    written = write_named_lines(df, root, F.concat(folder, F.lit(name)), line)
+    part = F.regexp_extract("file", "/gemeente=(.*)/", 1) if by_gemeente else F.lit(None).cast("string")
+    return written.select(F.lit(source).alias("source"), F.when(part != NULL_PARTITION, part).alias("gemeente"),
+                          F.concat(F.lit(f"{root.rstrip('/')}/"), "file").alias("path"), F.col("lines").alias("n_records"))
 
 
 def landing_write(spark: SparkSession, batches: Sequence[tuple[str, DataFrame, bool]],
                   root: str, stamp: str | None = None) -> DataFrame:
     """Land several sources' batches under one stamp; one result row per written file."""
     stamp = stamp or batch_stamp()
-    rows: list[tuple] = []
-    for source, df, by_gemeente in batches:
-        rows.extend(land_batch(spark, df, root, source, by_gemeente, stamp))
-    return spark.createDataFrame(rows, LANDING_RESULT)
+    landed = [land_batch(df, root, source, by_gemeente, stamp) for source, df, by_gemeente in batches]
+    return reduce(DataFrame.unionByName, landed, spark.createDataFrame([], LANDING_RESULT))
 
 
 def scan_jsonl(spark: SparkSession, root: str, prefix: str) -> DataFrame:

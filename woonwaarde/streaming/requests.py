@@ -9,8 +9,11 @@ carried in from earlier batches. Requests are expected to arrive in
 
 Outputs and state are written under the micro-batch id inside `foreachBatch`:
 `responses/batch_id=N`, `refusals/batch_id=N` and `state/<kind>/batch_id=N`.
-A batch replayed after a restart reads the state of the batch before it and
-overwrites its own folders, so no response is lost or repeated.
+A batch writes only the counters that it changed. Every `SNAPSHOT_EVERY` batches
+it writes all of them, without those of past minutes and months, which no
+request can change any more; so later batches read from there on. A batch
+replayed after a restart reads the same folders and overwrites its own, so no
+response is lost or repeated.
 """
 
 from __future__ import annotations
@@ -20,59 +23,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from woonwaarde.config import DEFAULT, Settings
+from woonwaarde.functions import columns as C
 from woonwaarde.operators import usage
 from woonwaarde.sources.landing import remove_own_folder
 
 RATE_STATE = "client_ip string, minute_start timestamp, n_seen bigint"
 QUOTA_STATE = "key_hash string, month string, n_metered bigint"
 
+#: Micro-batches after which all counters are written together.
+SNAPSHOT_EVERY = 32
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+def last_snapshot(batch_id: int) -> int:
+    """The newest micro-batch before `batch_id` that wrote all counters."""
+    return max(0, (batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY)
 
-def _previous_state(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
-    """The snapshot of the micro-batch before `batch_id`; empty before the first one."""
-    path = f"{folder}/batch_id={batch_id - 1}"
-    if not _exists(spark, path):
+
+def carried_counters(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """Every counter as it stood before micro-batch `batch_id`; none before the first one. The last column of `schema` is the count."""
+    if not batch_id:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(*[f"{folder}/batch_id={k}" for k in range(last_snapshot(batch_id), batch_id)])
+    *key, count = rows.columns
+    # Counters only grow, so the largest is the newest.
+    return rows.groupBy(*key).agg(F.max(count).alias(count))
 
 
 def admit_batch(batch: DataFrame, api_keys: DataFrame, rate_state: DataFrame, quota_state: DataFrame,
                 settings: Settings = DEFAULT) -> DataFrame:
     """Admission of one micro-batch, numbering after the carried-in counts.
 
-    Same columns as `usage.admission`.
+    Same columns as `usage.admission`, and those that a valuation needs.
     """
-    rated = usage.number_in_minute(usage.admission_inputs(batch, api_keys, settings), "_local_rate")
+    rated = usage.number_in_minute(usage.admission_inputs(batch, api_keys, settings, usage.VALUED_FIELDS), "_local_rate")
     n_seen = F.col("_local_rate") + F.coalesce("n_seen", F.lit(0))
     rows = rated.join(rate_state, ["client_ip", "minute_start"], "left").select(
-        "request_id", "requested_at", "key_hash", "plan", "is_demo", "authorised", "month",
+        "request_id", "requested_at", "key_hash", "plan", "is_demo", "authorised", "month", *usage.VALUED_FIELDS,
         usage.early_refusal(n_seen > settings.rate_limit_per_minute).alias("_early"))
     numbered = usage.number_metered(rows, "_local_quota").join(quota_state, ["key_hash", "month"], "left")
     counted = numbered.select(*rows.columns, (F.col("_local_quota") + F.coalesce("n_metered", F.lit(0))).alias("_n"))
-    return usage.decide(rows, counted, settings)
-
-
-def next_state(batch: DataFrame, admitted: DataFrame, rate_state: DataFrame,
-               quota_state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Carried-in counts plus this batch's; minutes before the batch's last minute are dropped."""
-    minute = F.date_trunc("minute", F.col("requested_at"))
-    seen = batch.groupBy("client_ip", minute.alias("minute_start")).agg(F.count(F.lit(1)).alias("n_seen"))
-    last_minute = batch.agg(F.max(minute)).first()[0]
-    rate = (rate_state.unionByName(seen).groupBy("client_ip", "minute_start")
-            .agg(F.sum("n_seen").cast("bigint").alias("n_seen")))
-    if last_minute is not None:
-        rate = rate.where(F.col("minute_start") >= F.lit(last_minute))
-    metered = admitted.where(F.col("authorised") & ~F.col("is_demo")
-                             & (F.col("reason").isNull() | (F.col("reason") == "quota")))
-    counts = metered.groupBy("key_hash", "month").agg(F.count(F.lit(1)).alias("n_metered"))
-    quota = (quota_state.unionByName(counts).groupBy("key_hash", "month")
-             .agg(F.sum("n_metered").cast("bigint").alias("n_metered")))
-    return rate, quota
+    return usage.decide(rows, counted, settings, usage.VALUED_FIELDS)
+
+
+def changed_counters(counts: DataFrame, before: DataFrame) -> DataFrame:
+    """The counters of `before` that a micro-batch's own `counts` change, as they stand after it."""
+    *key, count = before.columns
+    added = counts.withColumnRenamed(count, "_added").join(before, key, "left")
+    return added.select(*key, (F.col("_added") + F.coalesce(count, F.lit(0))).cast("bigint").alias(count))
+
+
+def all_counters(changed: DataFrame, before: DataFrame, since: str, first: object) -> DataFrame:
+    """All counters after a micro-batch whose `since` column (minute or month) is not before `first`."""
+    kept = before.join(changed, before.columns[:-1], "left_anti").unionByName(changed)
+    return kept if first is None else kept.where(F.col(since) >= F.lit(first))
 
 
 def valuate_request_stream(requests: DataFrame, api_keys: DataFrame, out_dir: str,
@@ -87,22 +90,28 @@ def valuate_request_stream(requests: DataFrame, api_keys: DataFrame, out_dir: st
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        rate_prev = _previous_state(spark, f"{out}/state/rate", batch_id, RATE_STATE)
-        quota_prev = _previous_state(spark, f"{out}/state/quota", batch_id, QUOTA_STATE)
-        admitted = admit_batch(batch, api_keys, rate_prev, quota_prev, settings)
-        admitted = admitted.persist()
-        tables = ServingTables(batch, api_keys, settings)
+        rate = carried_counters(spark, f"{out}/state/rate", batch_id, RATE_STATE)
+        quota = carried_counters(spark, f"{out}/state/quota", batch_id, QUOTA_STATE)
+        admitted = admit_batch(batch, api_keys, rate, quota, settings).persist()
+        tables = ServingTables(batch, api_keys, settings, valued=True)
         tables._admitted = admitted
         tables.rule_based_responses().write.mode("overwrite").parquet(f"{out}/responses/batch_id={batch_id}")
         tables.refusals().write.mode("overwrite").parquet(f"{out}/refusals/batch_id={batch_id}")
-        rate, quota = next_state(batch, admitted, rate_prev, quota_prev)
-        rate.write.mode("overwrite").parquet(f"{out}/state/rate/batch_id={batch_id}")
-        quota.write.mode("overwrite").parquet(f"{out}/state/quota/batch_id={batch_id}")
+        minute = F.date_trunc("minute", F.col("requested_at"))
+        metered = admitted.where(F.col("authorised") & ~F.col("is_demo") & (F.col("reason").isNull() | (F.col("reason") == "quota")))
+        seen = batch.groupBy("client_ip", minute.alias("minute_start")).agg(F.count("*").alias("n_seen"))
+        served = metered.groupBy("key_hash", "month").agg(F.count("*").alias("n_metered"))
+        last = batch.agg(F.max(minute), F.max(C.month_key("requested_at"))).first() if batch_id % SNAPSHOT_EVERY == 0 else None
+        for k, (name, since, counts, before) in enumerate([("rate", "minute_start", seen, rate), ("quota", "month", served, quota)]):
+            state = changed_counters(counts, before)
+            if last is not None:
+                state = all_counters(state, before, since, last[k])
+            state.write.mode("overwrite").parquet(f"{out}/state/{name}/batch_id={batch_id}")
         admitted.unpersist()
         batch.unpersist()
-        # A repeated batch needs the snapshot before it; older ones that this run wrote can go.
+        # A repeated batch needs the counters since the snapshot before it; what this run wrote earlier can go.
         written.append(batch_id)
-        while len(written) > 2:
+        while written[0] < last_snapshot(batch_id):
             old = written.pop(0)
             for name in ("rate", "quota"):
                 remove_own_folder(spark, f"{out}/state/{name}/batch_id={old}")
