@@ -241,3 +241,21 @@ def test_a_missing_use_counts_as_no_use(spark):
     enc = rows.select("bag_id", F.lit(3).cast("bigint").alias("postcode_4digit_encoded"))
     found = {r["bag_id"]: (r["is_wonen"], r["is_kantoor"], r["is_winkel"]) for r in model.training_features(rows, split, enc).collect()}
     assert found == {"a": (0, 0, 0), "b": (0, 0, 1)}
+
+
+def test_model_valuations_and_market_validation(spark, sf0001, tmp_path):
+    from woonwaarde.plans import model_queries, serving
+
+    # Sales made up for the test: one in each segment, a repeated row and one without a usable price.
+    (tmp_path / "sales.csv").write_text("postcode,huisnummer,oppervlakte_m2,energielabel,bouwjaar,sale_price,sale_date\n" + "".join(
+        f"{row},2024-02-01 00:00:00\n" for row in ["3011AA,4,85.0,B,1990,300000", "3011AA,4,85.0,B,1990,300000", '3012AB,5,200.0,"",1900,1500000', "3011AA,6,60.0,,,250000", "3011AA,6,60.0,A,,0"]))
+    files, run = [str(tmp_path / "sales.csv")], model_queries.trained_run(spark, sf0001)
+    sales = serving.backtest_files(spark, files, model_queries.model_valuer(run)).collect()
+    assert sorted((r["huisnummer"], r["energielabel"]) for r in sales) == [(4, "B"), (4, "B"), (5, ""), (6, None)]
+    assert all(r["avm_prediction"] > 0 and r["absolute_error"] == abs(r["sale_price"] - r["avm_prediction"]) for r in sales)
+    report = {(r["valuer"], r["segment"]): r for r in model_queries.validate_on_market(spark, sf0001, files).collect()}
+    assert {k: r["n_test"] for k, r in report.items()} == {(v, s): n for v in ("rule", "model") for s, n in (("all", 4), ("luxury", 1), ("historic", 1))}
+    assert report["model", "all"]["mae_eur"] == pytest.approx(sum(r["absolute_error"] for r in sales) / 4)
+    valued = model_queries.valuate_model(spark, sf0001)
+    bad = valued.where("estimated_value <= 0 OR estimated_value < confidence_low OR estimated_value > confidence_high OR model_version = 'demo_v0' OR size(top_factors) <> 5")
+    assert valued.count() == serving.valuate_rule_based(spark, sf0001).count() > 0 and bad.count() == 0

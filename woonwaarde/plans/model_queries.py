@@ -7,15 +7,17 @@ model-based result (metrics, importances, factors, valuations).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from woonwaarde.operators import explain, model, valuation
+from woonwaarde.operators import explain, metrics, model, valuation
 from woonwaarde.operators.boosting import BoostedTrees
+from woonwaarde.plans import serving
 from woonwaarde.plans.layers import FeatureLayers
-from woonwaarde.plans.serving import serving_tables
 from woonwaarde.sources.tables import cut_lineage, new_run_dir
 
 
@@ -125,8 +127,40 @@ def model_responses(run: TrainedRun, tables, valued_at=None) -> DataFrame:
     return valuation.responses(served, valued, factors, model_version=run.run_id, valued_at=valued_at)
 
 
+def model_valuer(run: TrainedRun) -> Callable[[DataFrame], DataFrame]:
+    """Adds `estimated_value`, the rounded estimate of a trained run, to rows with the fields of a request."""
+
+    def value(rows: DataFrame) -> DataFrame:
+        # The whole row takes the place of the request's id, so equal rows need no number and no join.
+        named = rows.withColumn("request_id", F.struct(*rows.columns))
+        features = valuation.request_features(named, run.frequency, run.postcode_counts, model.FEATURES)
+        estimate = valuation.band(F.exp("prediction_log").cast("long"), F.col("oppervlakte_m2"))[0]
+        return model.predict(run.model, features).select("request_id.*", estimate)
+
+    return value
+
+
+#: Sales on which valuations are known to err most, beside all of them.
+SEGMENTS = {"all": "true", "luxury": "sale_price > 1000000", "historic": "bouwjaar < 1920"}
+
+
+def validate_on_market(spark: SparkSession, data_dir: str, sales_files: list[str]) -> DataFrame:
+    """Accuracy of the rule and of the trained model on recorded sales, by valuer and segment.
+
+    The sales are CSV files as `serving.backtest_files` reads them. Every sale with both valuations is
+    written to the shared folder first.
+    """
+    path, out = new_run_dir(spark, "market-validation"), []
+    for valuer, valued_by in (("rule", None), ("model", model_valuer(trained_run(spark, data_dir)))):
+        serving.backtest_files(spark, sales_files, valued_by).write.parquet(f"{path}/valuer={valuer}")
+        rows = spark.read.parquet(f"{path}/valuer={valuer}")
+        out += [metrics.regression_metrics(rows.where(rule), "sale_price", "avm_prediction").select(
+            F.lit(valuer).alias("valuer"), F.lit(segment).alias("segment"), "*") for segment, rule in SEGMENTS.items()]
+    return reduce(DataFrame.unionByName, out)
+
+
 def valuate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_responses(trained_run(spark, data_dir), serving_tables(spark, data_dir, valued=True))
+    return model_responses(trained_run(spark, data_dir), serving.serving_tables(spark, data_dir, valued=True))
 
 
 def _shap(spark: SparkSession, data_dir: str) -> DataFrame:

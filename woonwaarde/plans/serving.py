@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,9 +152,12 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.backtest(read_table(spark, data_dir, "observed_sales"))
 
 
-def backtest_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Back-test sales kept as CSV files with a header; `bouwjaar` may be absent."""
-    return valuation.backtest(read_csv(spark, paths, schemas.OBSERVED_SALES))
+def backtest_files(spark: SparkSession, paths: list[str], valued_by: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Back-test sales kept as CSV files with a header; `bouwjaar` may be absent.
+
+    `valued_by` replaces the rule, for example `model_queries.model_valuer` of a trained run.
+    """
+    return valuation.backtest(read_csv(spark, paths, schemas.OBSERVED_SALES, keep_empty=True), valued_by)
 
 
 def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,22 +98,25 @@ def scan_jsonl(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     ).where(F.length(F.trim(F.col("line"))) > 0)
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType, keep_empty: bool = False) -> DataFrame:
     """Read header CSV files under a declared schema, binding columns by header name.
 
     Each file may omit columns of the schema; those read as null. Fields are
     converted with `try_cast`, so a value that does not fit gives null, and
-    empty text reads as null.
+    empty text reads as null. With `keep_empty`, only a field without quotes
+    does, and `""` is empty text.
     """
     parts = []
     for path in paths:
-        raw = (spark.read.option("header", "true").option("escape", '"')
+        # With a null marker of its own, the reader tells quoted empty text from an empty field.
+        raw = (spark.read.option("header", "true").option("escape", '"').option("nullValue", "\\N")
                .option("encoding", "UTF-8").csv(path))
         present = set(raw.columns)
         cols = []
         for field in schema.fields:
             if field.name in present:
-                text = F.nullif(F.col(f"`{field.name}`"), F.lit(""))
+                text = F.col(f"`{field.name}`")
+                text = text if keep_empty else F.nullif(text, F.lit(""))
                 cols.append(text.try_cast(field.dataType).alias(field.name))
             else:
                 cols.append(F.lit(None).cast(field.dataType).alias(field.name))
