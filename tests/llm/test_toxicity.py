@@ -42,10 +42,33 @@ def test_index_finds_the_exact_nearest():
     rng = np.random.default_rng(1)
     terms = [np.sort(rng.choice(40, rng.integers(1, 9), replace=False)).astype(np.int32) for _ in range(500)]
     counts = [rng.integers(1, 5, len(t)).astype(np.int32) for t in terms]
-    index = toxicity.ExampleIndex(np.arange(500), rng.integers(0, 2, 500), terms, counts, 1 + rng.random(40), 0.2)
+    sizes = np.array([len(t) for t in terms])
+    index = toxicity.ExampleIndex(np.arange(500), rng.integers(0, 2, 500), np.concatenate(terms), np.concatenate(counts), sizes, 1 + rng.random(40), 0.2)
     dense = np.zeros((500, 40))
     for k in range(500):
         dense[k, terms[k]] = index.weights(terms[k], counts[k])
     for k in range(0, 500, 25):
-        _, similar = index.nearest(terms[k], counts[k], 15)
+        (_, similar), = index.nearest(terms[k], counts[k], sizes[k : k + 1], 15)
         np.testing.assert_allclose(similar, np.sort(dense @ dense[k])[::-1][:15], atol=1e-9)
+
+
+def test_block_bounds_lose_no_neighbour(monkeypatch):
+    # Texts in four made-up languages share common words; copies give ties.
+    rng = np.random.default_rng(2)
+    monkeypatch.setattr(toxicity, "BLOCK", 8)
+    terms, counts = [], []
+    for k in range(900):
+        own = np.concatenate([rng.choice(30, 12, replace=False) + 30 * (k % 4), 120 + rng.choice(800, 6, replace=False)])
+        terms.append(np.sort(own).astype(np.int32))
+        counts.append(rng.integers(1, 9, len(own)).astype(np.int32))
+    terms[500:520], counts[500:520] = [terms[3]] * 20, [counts[3]] * 20
+    index = toxicity.ExampleIndex(np.arange(900), rng.integers(0, 2, 900), np.concatenate(terms), np.concatenate(counts), np.full(900, 18), 0.1 + rng.random(920), 0.2)
+    assert index.parts[1].shape[2] > 20 and (index.parts[0] < 0).any()
+    dense = np.zeros((900, 920))
+    for k in range(900):
+        dense[k, terms[k]] = index.weights(terms[k], counts[k])
+    for k in range(0, 900, 7):
+        exact = np.round(dense @ dense[k], 12)
+        (near, similar), = index.nearest(terms[k], counts[k], np.array([18]), 15)
+        np.testing.assert_allclose(similar, np.sort(exact)[::-1][:15], atol=1e-9)
+        assert near.tolist() == np.lexsort((np.arange(900), -exact))[:15].tolist()

@@ -6,8 +6,11 @@ TF-IDF vectors over these terms. A term weighs more the more it tells about the
 else the few insults of a long text would count for nothing beside its other words.
 The nearest examples vote with their similarity as weight.
 
-Similarities to all examples are summed up from an inverted index; terms that many
-examples hold lie in a matrix instead, which is multiplied for many texts at once.
+Similarities come from an inverted index. Terms that few examples hold have posting
+lists, which are summed up in full. Terms that many examples hold say little, but would cost the most.
+So the examples lie in blocks of similar ones, and each block knows the largest weight of every
+such term. That bounds what its examples can still gain, and only those that can be
+among the nearest are compared exactly.
 """
 
 from __future__ import annotations
@@ -29,12 +32,17 @@ from woonwaarde.sources.tables import new_run_dir
 MAX_EXAMPLES = 20_000
 #: Bytes of the beginnings that are terms beside the whole word.
 BEGINNINGS = (5, 7)
+#: Chosen, like the beginnings above, by cross-validation on labelled texts that aren't held out.
 #: What a term weighs that tells nothing about the label, and texts with the usual share of toxic ones that are counted to each term's own.
-LEAST_WEIGHT, USUAL_TEXTS = 0.1, 2
+LEAST_WEIGHT, USUAL_TEXTS = 0.3, 2
 #: Terms named as evidence: toxic examples that hold them, at least, and times as often as clean ones.
 MIN_TEXTS, MIN_LIFT = 4, 15.0
-#: Share of the examples from which a term's weights lie in the matrix, and texts compared at once.
-COMMON, TOGETHER = 0.1, 64
+#: Share of the examples from which a term is bounded by blocks, and groups of similar examples.
+COMMON, GROUPS = 0.1, 128
+#: Examples in a block, blocks compared before any is left out, and texts compared at once.
+BLOCK, FIRST_BLOCKS, TOGETHER = 64, 4, 192
+#: More than what rounding to 32 bits can change in a cosine.
+ROUNDING = 1e-5
 #: Votes counted, and the weight of the share of toxic texts among all examples beside them.
 NEIGHBOURS, PRIOR_WEIGHT = 15, 0.5
 
@@ -123,78 +131,97 @@ def label_weights(n: np.ndarray, n_toxic: np.ndarray, share: float) -> np.ndarra
 
 
 class ExampleIndex:
-    """Labelled vectors, by term: in a matrix for common terms, else in posting lists.
+    """Labelled vectors of `sizes` terms each, by term.
 
     It travels as numbers of examples and counts in small integers; the weights are worked out where they are first used.
     """
 
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], weight: np.ndarray, prior: float) -> None:
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray, weight: np.ndarray, prior: float) -> None:
         self.ids, self.toxic, self.weight, self.prior = ids, toxic, weight, prior
-        term, count = np.concatenate([np.zeros(0, np.int32), *terms]), np.concatenate([np.zeros(0, np.int32), *counts])
-        self.held = np.bincount(term, minlength=len(weight)).astype(np.int32)
-        order = np.argsort(term, kind="stable")
-        del term
-        self.count = count.astype(np.min_scalar_type(count.max(initial=0)))[order]
-        self.example = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), [len(t) for t in terms])[order]
+        self.held = np.bincount(terms, minlength=len(weight)).astype(np.int32)
+        order = np.argsort(terms, kind="stable").astype(np.int32)
+        self.count = counts.astype(np.min_scalar_type(counts.max(initial=0)))[order]
+        self.example = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), sizes)[order]
 
     @cached_property
-    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each term's row in the matrix or -1, the matrix, and where each term's posting list starts, with the lists' examples and weights."""
+    def parts(self) -> tuple[np.ndarray, ...]:
+        """The index in use.
+
+        Each term's column in the blocks or -1; the blocks of examples with their weights of these common terms, and the largest
+        ones of each block; where each other term's posting list starts, with the lists' examples (by their place in the blocks)
+        and weights; the exact weights of common terms by place; and the number of the example at each place.
+        """
         values = (1 + np.log(self.count, dtype=np.float64)) * np.repeat(self.weight, self.held)
         values /= np.sqrt(np.bincount(self.example, values * values, len(self.ids)))[self.example]
         common = self.held > COMMON * len(self.ids)
-        row, in_matrix = np.where(common, np.cumsum(common) - 1, -1), np.repeat(common, self.held)
-        matrix = np.zeros((np.count_nonzero(common), len(self.ids)))
-        matrix[np.repeat(row[common], self.held[common]), self.example[in_matrix]] = values[in_matrix]
+        column, in_matrix = np.where(common, np.cumsum(common) - 1, -1), np.repeat(common, self.held)
+        matrix = np.zeros((len(self.ids), np.count_nonzero(common)))
+        matrix[self.example[in_matrix], np.repeat(column[common], self.held[common])] = values[in_matrix]
+        # Every example joins the group of the most similar of a few evenly spread ones.
+        leaders = matrix[:: max(1, len(matrix) // GROUPS)]
+        group = (matrix @ (leaders / np.maximum(np.sqrt((leaders * leaders).sum(axis=1)), 1e-12)[:, None]).T).argmax(axis=1)
+        order = np.argsort(group, kind="stable")
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        blocks = np.zeros((-(-len(matrix) // BLOCK) * BLOCK, matrix.shape[1]), np.float32)
+        blocks[: len(matrix)] = matrix[order]
+        blocks = blocks.reshape(-1, BLOCK, matrix.shape[1])
         start = np.concatenate([[0], np.cumsum(np.where(common, 0, self.held))])
-        return row, matrix, start, self.example[~in_matrix], values[~in_matrix]
-
-    def unit(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The weights of texts with `sizes` terms each, as vectors of length 1."""
-        values = (1 + np.log(counts)) * self.weight[terms]
-        text = np.repeat(np.arange(len(sizes)), sizes)
-        values /= np.sqrt(np.bincount(text, values * values, len(sizes)))[text]
-        return values
+        return column, blocks, blocks.max(axis=1), start, place[self.example[~in_matrix]], values[~in_matrix], matrix[order], order
 
     def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return self.unit(terms, counts, np.array([len(terms)]))
-
-    def similarities(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Cosine of each text (row) with each example."""
-        rows, matrix, start, example, weight = self.parts
-        values, row = self.unit(terms, counts, sizes), rows[terms]
-        text, common = np.repeat(np.arange(len(sizes)), sizes), row >= 0
-        dense = np.zeros((len(sizes), len(matrix)))
-        dense[text[common], row[common]] = values[common]
-        found = dense @ matrix
+        """The weights of a text's terms, as a vector of length 1."""
+        values = (1 + np.log(counts)) * self.weight[terms]
+        return values / np.sqrt((values * values).sum())
+
+    def similarities(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the places of all examples that can be among its `k` nearest, and their exact cosines."""
+        columns, blocks, most, start, example, weight, matrix, order = self.parts
+        text, column, ends = np.repeat(np.arange(len(sizes)), sizes), columns[terms], np.cumsum(sizes)
+        values = np.concatenate([np.zeros(0), *(self.weights(terms[a:b], counts[a:b]) for a, b in zip(ends - sizes, ends, strict=True))])
+        common, dense = column >= 0, np.zeros((len(sizes), matrix.shape[1]))
+        dense[text[common], column[common]] = values[common]
         text, terms, values = text[~common], terms[~common], values[~common]
-        n, bounds = start[terms + 1] - start[terms], np.searchsorted(text, np.arange(len(sizes) + 1))
+        n, ends = start[terms + 1] - start[terms], np.searchsorted(text, np.arange(len(sizes) + 1))
         lists = list(map(slice, start[terms].tolist(), start[terms + 1].tolist()))
-        for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        listed = np.zeros((len(sizes), len(blocks) * BLOCK))
+        for row, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
             if a < b:
                 products = np.repeat(values[a:b], n[a:b]) * np.concatenate([weight[x] for x in lists[a:b]])
-                found[k] += np.bincount(np.concatenate([example[x] for x in lists[a:b]]), products, len(self.ids))
-        return found
-
-    def largest(self, similar: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` examples with the largest cosine above 0 and these cosines; ties go to the example stored first."""
-        least = np.partition(similar, -k)[-k] if len(similar) > k else 0.0
-        near = np.flatnonzero((similar >= least - 1e-12) & (similar > 0))
-        near = near[np.lexsort((near, -np.round(similar[near], 12)))[:k]]
-        return near, similar[near]
-
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        return self.largest(self.similarities(terms, counts, np.array([len(terms)]))[0], k)
+                listed[row] = np.bincount(np.concatenate([example[x] for x in lists[a:b]]), products, listed.shape[1])
+        found, short = listed.astype(np.float32).reshape(len(sizes), -1, BLOCK), dense.astype(np.float32)
+        bound = found.max(axis=2) + short @ most.T
+        known = np.full(found.shape, -1, np.float32)
+
+        def compare(wanted: np.ndarray) -> np.ndarray:
+            """Work out the blocks that each text wants; returns what its k-th nearest reaches at least."""
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                rows = np.flatnonzero(wanted[:, block])
+                known[rows, block] = found[rows, block] + short[rows] @ blocks[block].T
+            flat = known.reshape(len(sizes), -1)
+            return np.partition(flat, -k, axis=1)[:, -k] if flat.shape[1] > k else np.full(len(sizes), -1)
+
+        first = bound >= np.partition(bound, -min(FIRST_BLOCKS, len(blocks)), axis=1)[:, [-min(FIRST_BLOCKS, len(blocks))]]
+        least = compare(first)
+        least = compare(~first & (bound >= least[:, None] - ROUNDING))
+        for row, near in enumerate(known.reshape(len(sizes), -1)):
+            near = np.flatnonzero((near >= least[row] - 2 * ROUNDING) & (near > 0))
+            yield order[near], listed[row, near] + matrix[near] @ dense[row]
 
     def votes(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[float, list[int], list[float]]]:
         """For each text the share of toxic examples among the nearest, weighted by similarity, with their ids and similarities."""
+        for near, similar in self.nearest(terms, counts, sizes, NEIGHBOURS):
+            score = (float((similar * self.toxic[near]).sum()) + PRIOR_WEIGHT * self.prior) / (float(similar.sum()) + PRIOR_WEIGHT)
+            yield min(1.0, max(0.0, score)), self.ids[near].tolist(), np.minimum(similar, 1).tolist()
+
+    def nearest(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text of `sizes` terms the `k` examples with the largest cosine above 0 and these cosines; ties go to the example stored first."""
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        for k in range(0, len(sizes), TOGETHER):
-            part = slice(ends[k], ends[min(k + TOGETHER, len(sizes))])
-            for row in self.similarities(terms[part], counts[part], sizes[k : k + TOGETHER]):
-                near, similar = self.largest(row, NEIGHBOURS)
-                score = (float((similar * self.toxic[near]).sum()) + PRIOR_WEIGHT * self.prior) / (float(similar.sum()) + PRIOR_WEIGHT)
-                yield min(1.0, max(0.0, score)), self.ids[near].tolist(), np.minimum(similar, 1).tolist()
+        for row in range(0, len(sizes), TOGETHER):
+            part = slice(ends[row], ends[min(row + TOGETHER, len(sizes))])
+            for near, similar in self.similarities(terms[part], counts[part], sizes[row : row + TOGETHER], k):
+                best = np.lexsort((near, -np.round(similar, 12)))[:k]
+                yield near[best], similar[best]
 
 
 def held_out() -> Column:
@@ -216,12 +243,12 @@ def learn(documents: DataFrame, sample: DataFrame) -> tuple[np.ndarray, np.ndarr
     vocabulary = np.unique(terms)
     numbers = np.searchsorted(vocabulary, terms).astype(np.int32)
     del terms
-    n, n_toxic = np.bincount(numbers), np.bincount(numbers, np.repeat(toxic, sizes))
+    n = np.bincount(numbers)
+    n_toxic = np.bincount(numbers[np.repeat(toxic == 1, sizes)], minlength=len(n))
     lift = ((n_toxic + 0.5) / toxic.sum()) / ((n - n_toxic + 0.5) / (1 - toxic).sum())
     held, n_documents = count_texts(documents, vocabulary)
     weight = (np.log((1 + n_documents) / (1 + held)) + 1) * label_weights(n, n_toxic, toxic.mean())
-    cuts = np.cumsum(sizes)[:-1]
-    return vocabulary, (n_toxic >= MIN_TEXTS) & (lift >= MIN_LIFT), ExampleIndex(ids, toxic, np.split(numbers, cuts), np.split(counts, cuts), weight, float(toxic.mean()))
+    return vocabulary, (n_toxic >= MIN_TEXTS) & (lift >= MIN_LIFT), ExampleIndex(ids, toxic, numbers, counts, sizes, weight, float(toxic.mean()))
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, carry: bool = False) -> DataFrame:
