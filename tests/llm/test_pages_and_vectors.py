@@ -37,7 +37,7 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(2)
     matrix = rng.standard_normal((3000, 24))
     rows = [(k, [float(x) for x in v], "x") for k, v in enumerate(matrix)]
-    odd = [(5000, None, "x"), (5020, [0.0] * 24, "x"), (5040, [float("nan")] * 24, "x"), (5060, [None] + [1.0] * 23, "x"), (None, [1.0] * 24, "x"), rows[40]]
+    odd = [(5000, None, "x"), (5020, [0.0] * 24, "x"), (5040, [float("nan")] * 24, "x"), (5060, [None] + [1.0] * 23, "x"), (None, [1.0] * 24, "x"), (5080, [9.0] * 23, "x"), (5100, [9.0] * 48, "x"), rows[40]]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, score string")
     found = nearest.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors).collect()
     hits = 0
@@ -50,3 +50,11 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
         hits += len(set(best) & {r["vec_id"] for r in own})
     assert len(found) == 150 * 20 and hits >= 0.9 * len(found)
     assert nearest.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_a_search_meets_few_vectors_where_they_form_groups():
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((200, 32))
+    grouped = centres[rng.integers(0, 200, 8000)] + 0.2 * rng.standard_normal((8000, 32))
+    assert nearest.PrefixForest(grouped).enough(20) <= 0.1 * len(grouped)
+    assert nearest.PrefixForest(rng.standard_normal((8000, 32))).enough(20) > 0.2 * len(grouped)

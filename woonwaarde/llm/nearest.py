@@ -24,8 +24,10 @@ from woonwaarde.sources.tables import new_run_dir
 BLOCK_VECTORS, BLOCK_QUERIES = 25_000, 5_000
 #: Bits of a hash string.
 BITS = 62
-#: Trees of a forest, and the share of a block that a search meets before it stops climbing.
-TREES, CANDIDATE_SHARE = 24, 0.5
+#: Trees of a forest.
+TREES = 24
+#: Vectors of a block that it is tried on, the share of their nearest that must be found, and shares of the block to meet for that.
+TRIED, WANTED_RECALL, SHARES = 100, 0.95, (0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 1.0)
 
 
 class PrefixForest:
@@ -71,6 +73,20 @@ class PrefixForest:
         return found
 
 
+    def enough(self, k: int) -> int:
+        """How many vectors a search must meet to find `WANTED_RECALL` of the `k` nearest, tried on evenly spread vectors of the block."""
+        n = len(self.vectors)
+        tried = self.vectors[:: max(1, n // TRIED)]
+        scores = tried @ self.vectors.T
+        near = np.argpartition(-scores, min(k, n - 1), axis=1)[:, : k + 1]
+        for share in SHARES:
+            wanted = max(2 * k, int(share * n))
+            met = self.candidates(tried, wanted)
+            if np.mean([np.isin(own, found).mean() for own, found in zip(near, met, strict=True)]) >= WANTED_RECALL:
+                break
+        return wanted
+
+
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Vectors without null or non-finite components that aren't null, empty or zero."""
     v = F.col(vector_column).cast("array<double>")
@@ -81,9 +97,10 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
 def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The `k` nearest vectors found for each query by inner product: `query_id`, `rank` (from 1), `vec_id`, `score`.
 
-    Both tables have a numeric id and an array of numbers of one length. A vector
-    that is null, empty or zero, or holds a null or non-finite component, takes no
-    part, and neither does a row without an id. A row isn't its own neighbour. Equal
+    Both tables have a numeric id and an array of numbers. A vector
+    that is null, empty or zero, holds a null or non-finite component, or has another
+    length than most vectors, takes no part, and neither does a row without an id. How many vectors a search
+    meets follows from trials on each block, so it is small where vectors form groups. A row isn't its own neighbour. Equal
     scores go to the smaller id, and rows that repeat an id count once.
     """
     spark = vectors.sparkSession
@@ -91,6 +108,8 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
     for path, rows in zip(paths, (vectors, queries), strict=True):
         _usable(rows, id_column, vector_column).groupBy("vec_id").agg(F.min("vector").alias("vector")).write.parquet(path)
     rows, asked = (spark.read.parquet(path) for path in paths)
+    length = rows.agg(F.mode(F.size("vector"), True)).first()[0] or 0
+    rows, asked = (table.where(F.size("vector") == length) for table in (rows, asked))
     n_blocks, n_parts = rows.count() // BLOCK_VECTORS + 1, asked.count() // BLOCK_QUERIES + 1
     every = "explode(sequence(0, {})) as {}"
     rows = rows.selectExpr("vec_id", "vector", f"cast(pmod(xxhash64(vec_id), {n_blocks}) as int) as block", every.format(n_parts - 1, "part"))
@@ -102,7 +121,8 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
             own, others = own.sort_by("vec_id"), others.sort_by("vec_id")
             ids, names = own["vec_id"].to_numpy(), others["vec_id"].to_numpy()
             matrix, points = (flat_list(t["vector"])[0].reshape(t.num_rows, -1) for t in (own, others))
-            forest, wanted = PrefixForest(matrix), max(50 * k, int(CANDIDATE_SHARE * len(ids)))
+            forest = PrefixForest(matrix)
+            wanted = forest.enough(k)
             for start in range(0, len(names), 256):
                 for query, near in enumerate(forest.candidates(points[start : start + 256], wanted), start):
                     near = near[ids[near] != names[query]]
