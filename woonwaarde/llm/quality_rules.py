@@ -169,15 +169,20 @@ def kept(rules: list[Rule]) -> Column:
 def judge(documents: DataFrame, labels: DataFrame, carry: bool = False) -> DataFrame:
     """Statistics, `base_failed` and `kept` for every row of `documents`, with rules learned from `labels`.
 
-    `labels` has `doc_id` and `quality`. Texts are read once: their statistics are
-    written to the shared folder, joined with the labels and then judged. With
-    `carry` the column `document` holds the whole row, so that it can be filtered without a join.
+    `labels` has `doc_id` and `quality`. The statistics are written to the shared
+    folder, joined with the labels and then judged. With `carry` the column `document` holds the whole row, so that it can
+    be filtered without a join; statistics are then worked out again beside the rows, so no text is stored.
     """
     path = new_run_dir(documents.sparkSession, "text-statistics")
-    whole = [F.struct(*(documents[c] for c in documents.columns)).alias("document")] if carry else []
-    text_statistics(documents.select("doc_id", "text", *whole)).drop("text").write.parquet(path)
+    text_statistics(documents.select("doc_id", "text")).drop("text").write.parquet(path)
     statistics = documents.sparkSession.read.parquet(path)
-    return statistics.withColumns({"base_failed": base_failed(), "kept": kept(learn_rules(_labelled(statistics, labels)))})
+    verdict = kept(learn_rules(_labelled(statistics, labels)))
+    if carry:
+        whole = F.struct(*(documents[c] for c in documents.columns)).alias("document")
+        statistics = text_statistics(documents.select("doc_id", "text", whole)).drop("text").withColumn("_row", F.monotonically_increasing_id())
+        # A row number can't be moved, so a filter on the verdict stays behind the statistics instead of repeating them.
+        verdict = verdict & (F.col("_row") >= 0)
+    return statistics.withColumns({"base_failed": base_failed(), "kept": verdict}).drop("_row")
 
 
 def _labelled(statistics: DataFrame, labels: DataFrame) -> DataFrame:
