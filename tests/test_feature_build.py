@@ -46,3 +46,24 @@ def test_latest_keeps_greatest_tie(spark):
     df = spark.createDataFrame(rows, "key string, ts int, v string")
     got = {r.key: (r.ts, r.v) for r in latest_per_key(df, ["key"], ["ts"]).collect()}
     assert got == {"k": (1, "b"), "j": (2, None)}
+
+
+def test_approximate_medians_have_a_small_rank_error(spark, sf001):
+    values = {}
+    for r in q.latest_valuations(spark, sf001).select("postcode_4digit", "woz_waarde").collect():
+        values.setdefault(r["postcode_4digit"], []).append(r["woz_waarde"])
+    found = {r["postcode_4digit"]: r for r in q.approx_postcode_medians(spark, sf001).collect()}
+    assert set(found) == set(values)
+    for prefix, own in values.items():
+        median, n = found[prefix]["approx_median_woz"], len(own)
+        assert found[prefix]["n_properties_in_postcode"] == n
+        assert sum(v < median for v in own) <= n / 2 + n / 100 and sum(v > median for v in own) <= n / 2 + n / 100
+
+
+def test_daily_build_writes_every_table(spark, sf0001):
+    from woonwaarde.plans.daily import daily_feature_build_query
+
+    found = {r["name"]: r["n_rows"] for r in daily_feature_build_query(spark, sf0001).collect()}
+    n = q.mart_features(spark, sf0001).count()
+    assert found["mart_features"] == found["mart_features_spatial"] == n > 0
+    assert found["mart_quality_report"] == 15 and found["properties_enriched"] >= n

@@ -63,13 +63,25 @@ def test_unit_details_absent_versus_null(spark):
         assert out[key]["oppervlakte"] is None and out[key]["gebruiksdoelen"] is None
 
 
-def test_energy_label_rejects_cover_every_other_response(spark, sf001):
-    src = ingest_queries._payloads(spark, sf001).where("source = 'ep_online'")
-    n_ok = payloads.energy_label_extract(src).count()
-    n_bad = payloads.energy_label_rejects(src).count()
-    assert n_ok + n_bad == src.count()
-    assert payloads.energy_label_rejects(src).where("http_status in (200, 404)").count() <= \
-        src.where("http_status = 200").count()
+def test_energy_label_rejects_name_their_reason(spark):
+    # Made-up label responses: found, not found, a failed call, an error page sent as success, and no status.
+    found = json.dumps({"energielabel": "A", "postcode": "3011AA", "huisnummer": 1})
+    rows = [("ep_online", "3011AA|1", 200, found), ("ep_online", "3011AA|2", 404, "{}"), ("ep_online", "3011AA|3", 429, found),
+            ("ep_online", "3011AA|4", 200, "<html>"), ("ep_online", "3011AA|5", None, found), ("pdok_percelen", "0", 500, "{}")]
+    df = _payload_rows(spark, rows)
+    rejects = {r["request_key"]: r["reason"] for r in payloads.energy_label_rejects(df).collect()}
+    assert rejects == {"3011AA|3": "failed_call", "3011AA|4": "unreadable_body", "3011AA|5": "missing_status"}
+    assert payloads.energy_label_extract(df).count() == 2
+
+
+def test_mapped_districts_defaults_and_names(spark):
+    # Made-up landed records: all fields, none but the code, and a truncated body.
+    rows = [("landed_cbs", "raw/cbs/x.jsonl", None, json.dumps({"wijk_code": "WK0001", "wijk_naam": "Noord", "gemeente": "Delft", "inwoners": 1200})),
+            ("landed_cbs", "raw/cbs/x.jsonl", None, json.dumps({"wijk_code": "WK0002"})), ("landed_cbs", "raw/cbs/x.jsonl", None, '{"wijk_code": ')]
+    out = {r["wijk_code"]: r for r in landed.load_districts_mapped(_payload_rows(spark, rows)).collect()}
+    assert set(out) == {"WK0001", "WK0002"}
+    assert (out["WK0001"]["wijk_naam"], out["WK0001"]["inwoners"]) == ("Noord", 1200)
+    assert (out["WK0002"]["wijk_naam"], out["WK0002"]["inwoners"], out["WK0002"]["gemiddeld_inkomen"]) == ("", 0, 0.0)
 
 
 def test_mapped_addresses_defaults_and_nulls(spark):

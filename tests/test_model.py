@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from woonwaarde.config import DEFAULT
 from woonwaarde.operators import boosting, explain, metrics, model
 from woonwaarde.plans import sql
 from woonwaarde.plans.layers import FeatureLayers
@@ -259,3 +260,11 @@ def test_model_valuations_and_market_validation(spark, sf0001, tmp_path):
     valued = model_queries.valuate_model(spark, sf0001)
     bad = valued.where("estimated_value <= 0 OR estimated_value < confidence_low OR estimated_value > confidence_high OR model_version = 'demo_v0' OR size(top_factors) <> 5")
     assert valued.count() == serving.valuate_rule_based(spark, sf0001).count() > 0 and bad.count() == 0
+
+
+def test_age_follows_from_a_limited_year_where_it_is_absent(spark):
+    # Made-up years: one before any that counts, one in the future, one unknown.
+    rows = spark.createDataFrame([("a", 1500), ("b", 2030), ("c", 1990), ("d", None)], "bag_id string, bouwjaar int")
+    found = {r["bag_id"]: r["age"] for r in rows.select("bag_id", model._feature_column("leeftijd_jaar", set(rows.columns)).alias("age")).collect()}
+    last = DEFAULT.as_of.year
+    assert found == {"a": last - DEFAULT.year_min, "b": 0, "c": last - 1990, "d": None}

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from woonwaarde.config import DEFAULT
 from woonwaarde.functions import columns as C
 from woonwaarde.operators import boosting, metrics
 from woonwaarde.operators.boosting import BoostedTrees, GbtParams
@@ -87,6 +88,8 @@ def frequency_encode(fit_rows: DataFrame, apply_rows: DataFrame) -> DataFrame:
 def _feature_column(name: str, present: set[str]):
     if name == "oppervlakte_log":
         return F.log(F.greatest(F.col("oppervlakte_m2").cast("double"), F.lit(1.0)))
+    if name == "leeftijd_jaar" and name not in present and "bouwjaar" in present:
+        return C.building_age(C.clamp("bouwjaar", DEFAULT.year_min, DEFAULT.as_of.year), DEFAULT.as_of.year)
     if name in USE_FLAG_DEFAULTS and name not in present:
         # is_wonen marks the use "wonen", and so on.
         known = "gebruiksdoel" in present
