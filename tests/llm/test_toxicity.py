@@ -56,6 +56,7 @@ def test_block_bounds_lose_no_neighbour(monkeypatch):
     # Texts in four made-up languages share common words; copies give ties.
     rng = np.random.default_rng(2)
     monkeypatch.setattr(toxicity, "BLOCK", 8)
+    monkeypatch.setattr(toxicity, "COMMON", 0.05)
     terms, counts = [], []
     for k in range(900):
         own = np.concatenate([rng.choice(30, 12, replace=False) + 30 * (k % 4), 120 + rng.choice(800, 6, replace=False)])

@@ -38,9 +38,9 @@ LEAST_WEIGHT, USUAL_TEXTS = 0.3, 2
 #: Terms named as evidence: toxic examples that hold them, at least, and times as often as clean ones.
 MIN_TEXTS, MIN_LIFT = 4, 15.0
 #: Share of the examples from which a term is bounded by blocks, and groups of similar examples.
-COMMON, GROUPS = 0.1, 128
-#: Examples in a block, blocks compared before any is left out, and texts compared at once.
-BLOCK, FIRST_BLOCKS, TOGETHER = 64, 4, 192
+COMMON, GROUPS = 0.05, 128
+#: Examples in a block, and texts compared at once.
+BLOCK, TOGETHER = 64, 192
 #: More than what rounding to 32 bits can change in a cosine.
 ROUNDING = 1e-5
 #: Votes counted, and the weight of the share of toxic texts among all examples beside them.
@@ -149,25 +149,29 @@ class ExampleIndex:
 
         Each term's column in the blocks or -1; the blocks of examples with their weights of these common terms, and the largest
         ones of each block; where each other term's posting list starts, with the lists' examples (by their place in the blocks)
-        and weights; the exact weights of common terms by place; and the number of the example at each place.
+        and weights; for exact cosines the counts of common terms by place, the weights of these terms and the length of each
+        example; and the number of the example at each place.
         """
         values = (1 + np.log(self.count, dtype=np.float64)) * np.repeat(self.weight, self.held)
-        values /= np.sqrt(np.bincount(self.example, values * values, len(self.ids)))[self.example]
+        length = np.sqrt(np.bincount(self.example, values * values, len(self.ids)))
+        values /= length[self.example]
         common = self.held > COMMON * len(self.ids)
         column, in_matrix = np.where(common, np.cumsum(common) - 1, -1), np.repeat(common, self.held)
-        matrix = np.zeros((len(self.ids), np.count_nonzero(common)))
-        matrix[self.example[in_matrix], np.repeat(column[common], self.held[common])] = values[in_matrix]
+        matrix, numbers = np.zeros((-(-len(self.ids) // BLOCK) * BLOCK, np.count_nonzero(common)), np.float32), np.flatnonzero(in_matrix)
+        cells = self.example[numbers], np.repeat(column[common], self.held[common])
+        matrix[cells] = values[numbers]
         # Every example joins the group of the most similar of a few evenly spread ones.
-        leaders = matrix[:: max(1, len(matrix) // GROUPS)]
-        group = (matrix @ (leaders / np.maximum(np.sqrt((leaders * leaders).sum(axis=1)), 1e-12)[:, None]).T).argmax(axis=1)
+        leaders = matrix[: len(self.ids) : max(1, len(self.ids) // GROUPS)]
+        group = (matrix[: len(self.ids)] @ (leaders / np.maximum(np.sqrt((leaders * leaders).sum(axis=1)), 1e-12)[:, None]).T).argmax(axis=1)
         order = np.argsort(group, kind="stable")
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
-        blocks = np.zeros((-(-len(matrix) // BLOCK) * BLOCK, matrix.shape[1]), np.float32)
-        blocks[: len(matrix)] = matrix[order]
-        blocks = blocks.reshape(-1, BLOCK, matrix.shape[1])
+        matrix[: len(order)] = matrix[order]
+        counts = np.zeros((len(order), matrix.shape[1]), self.count.dtype)
+        counts[place[cells[0]], cells[1]] = self.count[numbers]
+        blocks = matrix.reshape(-1, BLOCK, matrix.shape[1])
         start = np.concatenate([[0], np.cumsum(np.where(common, 0, self.held))])
-        return column, blocks, blocks.max(axis=1), start, place[self.example[~in_matrix]], values[~in_matrix], matrix[order], order
+        return column, blocks, blocks.max(axis=1), start, place[self.example[~in_matrix]], values[~in_matrix], counts, self.weight[common], length[order], order
 
     def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The weights of a text's terms, as a vector of length 1."""
@@ -176,10 +180,10 @@ class ExampleIndex:
 
     def similarities(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the places of all examples that can be among its `k` nearest, and their exact cosines."""
-        columns, blocks, most, start, example, weight, matrix, order = self.parts
+        columns, blocks, most, start, example, weight, counted, common_weight, length, order = self.parts
         text, column, ends = np.repeat(np.arange(len(sizes)), sizes), columns[terms], np.cumsum(sizes)
         values = np.concatenate([np.zeros(0), *(self.weights(terms[a:b], counts[a:b]) for a, b in zip(ends - sizes, ends, strict=True))])
-        common, dense = column >= 0, np.zeros((len(sizes), matrix.shape[1]))
+        common, dense = column >= 0, np.zeros((len(sizes), len(common_weight)))
         dense[text[common], column[common]] = values[common]
         text, terms, values = text[~common], terms[~common], values[~common]
         n, ends = start[terms + 1] - start[terms], np.searchsorted(text, np.arange(len(sizes) + 1))
@@ -189,24 +193,27 @@ class ExampleIndex:
             if a < b:
                 products = np.repeat(values[a:b], n[a:b]) * np.concatenate([weight[x] for x in lists[a:b]])
                 listed[row] = np.bincount(np.concatenate([example[x] for x in lists[a:b]]), products, listed.shape[1])
-        found, short = listed.astype(np.float32).reshape(len(sizes), -1, BLOCK), dense.astype(np.float32)
-        bound = found.max(axis=2) + short @ most.T
-        known = np.full(found.shape, -1, np.float32)
-
-        def compare(wanted: np.ndarray) -> np.ndarray:
-            """Work out the blocks that each text wants; returns what its k-th nearest reaches at least."""
-            for block in np.flatnonzero(wanted.any(axis=0)):
-                rows = np.flatnonzero(wanted[:, block])
-                known[rows, block] = found[rows, block] + short[rows] @ blocks[block].T
-            flat = known.reshape(len(sizes), -1)
-            return np.partition(flat, -k, axis=1)[:, -k] if flat.shape[1] > k else np.full(len(sizes), -1)
-
-        first = bound >= np.partition(bound, -min(FIRST_BLOCKS, len(blocks)), axis=1)[:, [-min(FIRST_BLOCKS, len(blocks))]]
-        least = compare(first)
-        least = compare(~first & (bound >= least[:, None] - ROUNDING))
-        for row, near in enumerate(known.reshape(len(sizes), -1)):
-            near = np.flatnonzero((near >= least[row] - 2 * ROUNDING) & (near > 0))
-            yield order[near], listed[row, near] + matrix[near] @ dense[row]
+        found, short = listed.astype(np.float32), dense.astype(np.float32)
+
+        def reached(similar: np.ndarray) -> np.ndarray:
+            """What each text's k-th nearest reaches at least."""
+            return np.partition(similar, -k, axis=1)[:, -k:][:, :1] if similar.shape[1] > k else np.zeros((len(sizes), 1), np.float32)
+
+        # Common terms only add to what the lists give. Blocks that can't get far enough with them are left out.
+        bound = found.reshape(len(sizes), -1, BLOCK).max(axis=2) + short @ most.T
+        wanted = np.flatnonzero((bound >= reached(found) - ROUNDING).any(axis=0))
+        places = (wanted[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        if len(wanted) < len(blocks):
+            found, blocks = found[:, places], blocks[wanted]
+        found += short @ blocks.reshape(-1, short.shape[1]).T
+        least = reached(found) - 2 * ROUNDING
+        for row, near in enumerate((found >= least) & (found > 0)):
+            near = places[near]
+            near = near[near < len(order)]
+            known = counted[near].astype(np.float64)
+            known = np.where(known > 0, 1 + np.log(np.maximum(known, 1)), 0) @ (common_weight * dense[row])
+            similar = listed[row, near] + known / length[near]
+            yield order[near[similar > 0]], similar[similar > 0]
 
     def votes(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[float, list[int], list[float]]]:
         """For each text the share of toxic examples among the nearest, weighted by similarity, with their ids and similarities."""
