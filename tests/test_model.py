@@ -184,6 +184,14 @@ def test_shapley_values_equal_their_definition(spark, n_trees, depth, n):
         np.testing.assert_allclose(own["prediction_log"], values[-1], atol=1e-8)
 
 
+def test_equal_rows_are_explained_in_one_task(spark):
+    m = random_trees(np.random.default_rng(5), 4, 3, 2)
+    rows = spark.range(0, 300, 1, 6).selectExpr("string(id) bag_id", "double(id % 3) f0", "double(id % 2) f1")
+    found = explain.shapley_values(m, rows, rows.limit(5)).withColumn("task", F.spark_partition_id()).join(rows, "bag_id")
+    assert {(r.n_tasks, r.n_values, r.n_rows) for r in found.groupBy("f0", "f1", "feature").agg(
+        F.count_distinct("task").alias("n_tasks"), F.count_distinct("phi").alias("n_values"), F.count("*").alias("n_rows")).collect()} == {(1, 1, 50)}
+
+
 def test_attribution_summary_of_the_fitted_model(fitted):
     prepared, m, _ = fitted
     shap = explain.shapley_values(m, prepared.where("is_test"), explain.background_rows(prepared.where(~F.col("is_test")), n=20)).cache()
