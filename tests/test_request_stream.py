@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from woonwaarde import schemas
+from woonwaarde.operators import ranking
 from woonwaarde.plans.serving import ServingTables
 from woonwaarde.streaming import requests
 
@@ -55,3 +56,15 @@ def test_a_batch_writes_changed_counters_and_snapshots_forget_past_months(spark)
     assert sorted(map(tuple, requests.all_counters(changed, before, "month", "202402").collect())) == [("a", "202402", 4), ("c", "202402", 4)]
     assert sorted(map(tuple, requests.all_counters(changed, before, "month", "202401").collect())) == [
         ("a", "202401", 5), ("a", "202402", 4), ("b", "202401", 2), ("c", "202402", 4)]
+
+
+def test_numbers_lie_on_the_true_side_of_the_limit_and_quiet_groups_are_not_numbered(spark):
+    # Made-up groups of 3, 5 and 9 rows with a limit of 6: 4 rows of "a" and 7 of "b" came earlier.
+    rows = spark.createDataFrame([(g, k) for g, n in (("a", 3), ("b", 5), ("c", 9), ("d", 6), (None, 2)) for k in range(n)], "g string, k int")
+    before = spark.createDataFrame([("a", 4), ("b", 7), ("e", 1)], "g string, seen bigint")
+    past = ranking.groups_past_limit(ranking.count_groups(rows, ["g"], F.lit(6)), ["g"], before)
+    assert {(r["g"], r["_before"], r["_some"]) for r in past.collect() if r["g"]} == {("a", 4, True), ("b", 7, False), ("c", 0, True)}
+    found = ranking.number_past_limit(rows, past, ["g"], ["k"], F.col("k") / 4, "n").collect()
+    earlier = {"a": 4, "b": 7}
+    assert len(found) == 23
+    assert all((r["n"] > 6) == (earlier.get(r["g"], 0) + r["k"] + 1 > 6) for r in found)

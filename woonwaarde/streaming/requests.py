@@ -13,7 +13,8 @@ A batch writes only the counters that it changed. Every `SNAPSHOT_EVERY` batches
 it writes all of them, without those of past minutes and months, which no
 request can change any more; so later batches read from there on. A batch
 replayed after a restart reads the same folders and overwrites its own, so no
-response is lost or repeated.
+response is lost or repeated. What several steps of a batch read is written
+once, to `steps/batch_id=N`, which is removed when the batch is done.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from woonwaarde.config import DEFAULT, Settings
-from woonwaarde.functions import columns as C
 from woonwaarde.operators import usage
+from woonwaarde.operators.ranking import groups_past_limit
 from woonwaarde.sources.landing import remove_own_folder
 
 RATE_STATE = "client_ip string, minute_start timestamp, n_seen bigint"
@@ -49,22 +50,6 @@ def carried_counters(spark: SparkSession, folder: str, batch_id: int, schema: st
     return rows.groupBy(*key).agg(F.max(count).alias(count))
 
 
-def admit_batch(batch: DataFrame, api_keys: DataFrame, rate_state: DataFrame, quota_state: DataFrame,
-                settings: Settings = DEFAULT) -> DataFrame:
-    """Admission of one micro-batch, numbering after the carried-in counts.
-
-    Same columns as `usage.admission`, and those that a valuation needs.
-    """
-    rated = usage.number_in_minute(usage.admission_inputs(batch, api_keys, settings, usage.VALUED_FIELDS), "_local_rate")
-    n_seen = F.col("_local_rate") + F.coalesce("n_seen", F.lit(0))
-    rows = rated.join(rate_state, ["client_ip", "minute_start"], "left").select(
-        "request_id", "requested_at", "key_hash", "plan", "is_demo", "authorised", "month", *usage.VALUED_FIELDS,
-        usage.early_refusal(n_seen > settings.rate_limit_per_minute).alias("_early"))
-    numbered = usage.number_metered(rows, "_local_quota").join(quota_state, ["key_hash", "month"], "left")
-    counted = numbered.select(*rows.columns, (F.col("_local_quota") + F.coalesce("n_metered", F.lit(0))).alias("_n"))
-    return usage.decide(rows, counted, settings, usage.VALUED_FIELDS)
-
-
 def changed_counters(counts: DataFrame, before: DataFrame) -> DataFrame:
     """The counters of `before` that a micro-batch's own `counts` change, as they stand after it."""
     *key, count = before.columns
@@ -85,30 +70,41 @@ def valuate_request_stream(requests: DataFrame, api_keys: DataFrame, out_dir: st
     from woonwaarde.plans.serving import ServingTables
 
     out = out_dir.rstrip("/")
+    # The session of a stream never adapts a plan to the size of its data, so it only delivers the rows.
+    spark = api_keys.sparkSession
     written: list[int] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        rate = carried_counters(spark, f"{out}/state/rate", batch_id, RATE_STATE)
-        quota = carried_counters(spark, f"{out}/state/quota", batch_id, QUOTA_STATE)
-        admitted = admit_batch(batch, api_keys, rate, quota, settings).persist()
+        steps = f"{out}/steps/batch_id={batch_id}"
+
+        def stored(rows: DataFrame, name: str) -> DataFrame:
+            rows.write.mode("overwrite").parquet(f"{steps}/{name}")
+            return spark.read.schema(rows.schema).parquet(f"{steps}/{name}")
+
+        inputs = stored(usage.admission_inputs(batch, api_keys, settings, usage.VALUED_FIELDS), "inputs")
+        span = inputs.agg(F.min("minute_start"), F.min("month"), F.max("minute_start"), F.max("month")).first()
+        first, last = span[:2], span[2:]
+        # Counters of minutes and months before the batch can't matter to it.
+        rate = carried_counters(spark, f"{out}/state/rate", batch_id, RATE_STATE).where(F.col("minute_start") >= F.lit(first[0]))
+        quota = carried_counters(spark, f"{out}/state/quota", batch_id, QUOTA_STATE).where(F.col("month") >= F.lit(first[1]))
+        seen = stored(usage.minute_counts(inputs, settings), "seen")
+        crowded = stored(groups_past_limit(seen, usage.RATE_GROUP, rate), "crowded")
+        early = usage.early_refusal(F.col("_in_minute") > settings.rate_limit_per_minute)
+        rated = usage.number_in_minute(inputs, crowded, "_in_minute").withColumn("_early", early)
+        rated = stored(rated.drop("_in_minute", "client_ip", "minute_start", "is_valid"), "rated")
+        metered = stored(usage.quota_counts(rated, settings), "metered")
+        used_up = stored(groups_past_limit(metered, usage.QUOTA_GROUP, quota), "used-up")
+        admitted = stored(usage.decide(rated, usage.number_metered(rated, used_up, "_n"), settings, usage.VALUED_FIELDS), "admitted")
         tables = ServingTables(batch, api_keys, settings, valued=True)
         tables._admitted = admitted
         tables.rule_based_responses().write.mode("overwrite").parquet(f"{out}/responses/batch_id={batch_id}")
         tables.refusals().write.mode("overwrite").parquet(f"{out}/refusals/batch_id={batch_id}")
-        minute = F.date_trunc("minute", F.col("requested_at"))
-        metered = admitted.where(F.col("authorised") & ~F.col("is_demo") & (F.col("reason").isNull() | (F.col("reason") == "quota")))
-        seen = batch.groupBy("client_ip", minute.alias("minute_start")).agg(F.count("*").alias("n_seen"))
-        served = metered.groupBy("key_hash", "month").agg(F.count("*").alias("n_metered"))
-        last = batch.agg(F.max(minute), F.max(C.month_key("requested_at"))).first() if batch_id % SNAPSHOT_EVERY == 0 else None
-        for k, (name, since, counts, before) in enumerate([("rate", "minute_start", seen, rate), ("quota", "month", served, quota)]):
-            state = changed_counters(counts, before)
-            if last is not None:
+        for k, (name, since, counts, before) in enumerate([("rate", "minute_start", seen, rate), ("quota", "month", metered, quota)]):
+            state = changed_counters(counts.drop("least", "most").withColumnRenamed("n", before.columns[-1]), before)
+            if batch_id % SNAPSHOT_EVERY == 0:
                 state = all_counters(state, before, since, last[k])
             state.write.mode("overwrite").parquet(f"{out}/state/{name}/batch_id={batch_id}")
-        admitted.unpersist()
-        batch.unpersist()
+        remove_own_folder(spark, steps)
         # A repeated batch needs the counters since the snapshot before it; what this run wrote earlier can go.
         written.append(batch_id)
         while written[0] < last_snapshot(batch_id):
